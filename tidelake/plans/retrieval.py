@@ -22,7 +22,7 @@ top-k lists move between tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -89,12 +89,15 @@ def embedded_chunks(chunks: DataFrame) -> DataFrame:
         F.size("__tok").cast("int").alias("n_tokens"))
 
 
-def postings_of(chunks: DataFrame) -> DataFrame:
-    """``term, id, tf, chunk_len`` per term of each chunk, counted inside the chunk row (no shuffle)."""
-    with_tokens = chunks.select("id", tokens("content").alias("__tok"))
+def postings_of(chunks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``term, id, tf, chunk_len`` (and ``keep`` columns) per term of each chunk.
+
+    Counted inside each chunk row, so building postings needs no shuffle.
+    """
+    with_tokens = chunks.select("id", *keep, tokens("content").alias("__tok"))
     return with_tokens.select(
-        "id", F.size("__tok").cast("int").alias("chunk_len"),
-        F.inline(term_counts("__tok"))).select("term", "id", F.col("tf").cast("int").alias("tf"), "chunk_len")
+        "id", *keep, F.size("__tok").cast("int").alias("chunk_len"),
+        F.inline(term_counts("__tok"))).select("term", "id", F.col("tf").cast("int").alias("tf"), "chunk_len", *keep)
 
 
 def term_frequencies(postings: DataFrame) -> DataFrame:
