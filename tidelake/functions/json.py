@@ -38,3 +38,30 @@ def as_number(entry: Column) -> Column:
     num = F.try_variant_get(entry["value"], "$", "double")
     finite = ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
     return F.when(value_type(entry).rlike(NUMERIC_TYPE_RE) & finite, num)
+
+
+def typed_entries(body: Column) -> Column:
+    """``array<struct<k, t, v>>``: lower-cased key, JSON type name and value of each entry.
+
+    Computed once per message, so later lookups neither lower-case keys nor inspect value
+    types again.
+    """
+    return F.transform(json_entries(body), lambda e: F.struct(
+        F.lower(e["key"]).alias("k"), F.schema_of_variant(e["value"]).alias("t"), e["value"].alias("v")))
+
+
+def pick(entries: Column, name: str) -> Column:
+    """The last typed entry whose key equals ``name`` ignoring case, or null."""
+    return F.try_element_at(F.filter(entries, lambda e: e["k"] == F.lit(name.lower())), F.lit(-1))
+
+
+def picked_string(p: Column) -> Column:
+    """A picked entry's value when it is a JSON string, else null."""
+    return F.when(p["t"] == "STRING", F.try_variant_get(p["v"], "$", "string"))
+
+
+def picked_number(p: Column) -> Column:
+    """A picked entry's value as a double when it is a finite JSON number, else null."""
+    num = F.try_variant_get(p["v"], "$", "double")
+    finite = ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
+    return F.when(p["t"].rlike(NUMERIC_TYPE_RE) & finite, num)

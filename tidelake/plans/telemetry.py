@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidelake.functions.json import as_number, as_string, json_entries, last_entry
+from tidelake.functions.json import pick, picked_number, picked_string, typed_entries
 from tidelake.functions.parsing import utc_timestamp
 from tidelake.session import use_utc
 from tidelake.sources.tables import typed_extract
@@ -29,31 +29,43 @@ def decode_telemetry(messages: DataFrame, body: str = "body") -> DataFrame:
     ``missing_timestamp`` / ``missing_device`` (absent or not a string), ``bad_measure`` (a
     present measure that is null, a string, NaN or otherwise not a finite number).  A missing
     measure is 0.0.  The timestamp text is kept as it is.
+
+    Each stage is its own projection over the previous one's columns: the body is parsed
+    once, each field picked once and each value typed once.  The result leaves through a
+    one-row generator so that later filters cannot be pushed into the parse.
     """
+    keep = [c for c in messages.columns if c != body]
     raw = F.col(body)
-    entries = json_entries(raw)
-    ts_e, dev_e = last_entry(entries, "Timestamp"), last_entry(entries, "DeviceId")
-    measure_e = {m: last_entry(entries, m) for m in MEASURES}
-    measure_v = {m: F.when(e.isNull(), F.lit(0.0)).otherwise(as_number(e)) for m, e in measure_e.items()}
+    parsed = messages.select(
+        *keep, (raw.isNull() | (F.trim(raw) == "null")).alias("__null"), typed_entries(raw).alias("__e"))
+    e = F.col("__e")
+    picked = parsed.select(*keep, "__null", e.isNull().alias("__malformed"),
+                           *[pick(e, k).alias(f"__p_{k}") for k in ("DeviceId", "Timestamp", *MEASURES)])
+    valued = picked.select(
+        *keep, "__null", "__malformed",
+        picked_string(F.col("__p_DeviceId")).alias("__dev"),
+        picked_string(F.col("__p_Timestamp")).alias("__ts"),
+        *[F.when(F.col(f"__p_{m}").isNull(), F.lit(0.0)).otherwise(picked_number(F.col(f"__p_{m}")))
+          .alias(f"__m_{m}") for m in MEASURES])
     bad_measure = F.lit(False)
     for m in MEASURES:
-        bad_measure = bad_measure | measure_v[m].isNull()
-    error = (F.when(raw.isNull() | (F.trim(raw) == "null"), "null_body")
-             .when(entries.isNull(), "malformed")
-             .when(as_string(ts_e).isNull(), "missing_timestamp")
-             .when(as_string(dev_e).isNull(), "missing_device")
+        bad_measure = bad_measure | F.col(f"__m_{m}").isNull()
+    error = (F.when(F.col("__null"), "null_body")
+             .when(F.col("__malformed"), "malformed")
+             .when(F.col("__ts").isNull(), "missing_timestamp")
+             .when(F.col("__dev").isNull(), "missing_device")
              .when(bad_measure, "bad_measure"))
-    decoded = messages.withColumn("__entries", entries).withColumn("error", error)
+    flagged = valued.withColumn("error", error)
     ok = F.col("error").isNull()
-    # the entries are recomputed per column by codegen's common-subexpression elimination
-    return decoded.select(
-        *[c for c in messages.columns if c != body],
-        F.when(ok, as_string(last_entry(F.col("__entries"), "DeviceId"))).alias("DeviceId"),
-        F.when(ok, as_string(last_entry(F.col("__entries"), "Timestamp"))).alias("Timestamp"),
-        *[F.when(ok, F.coalesce(as_number(last_entry(F.col("__entries"), m)),
-                                F.when(last_entry(F.col("__entries"), m).isNull(), F.lit(0.0))))
-          .alias(m) for m in MEASURES],
+    decoded = F.struct(
+        *keep,
+        F.when(ok, F.col("__dev")).alias("DeviceId"),
+        F.when(ok, F.col("__ts")).alias("Timestamp"),
+        *[F.when(ok, F.col(f"__m_{m}")).alias(m) for m in MEASURES],
         "error")
+    # A generator boundary: filters on the decoded columns (``error IS NULL``) stay above it
+    # instead of being pushed down as a second copy of the whole parse.
+    return flagged.select(F.inline(F.array(decoded)))
 
 
 def health_status(wind_above: float = 15.0, power_below: float = 5.0) -> Column:
