@@ -385,12 +385,14 @@ def retail_anomaly_store(spark: SparkSession, tables_dir: str, zone: str | None
                          threshold: float = 2.0) -> DataFrame:
     """Run the retail analytics job and return the stored, scored table.
 
-    Writes the top sale per region, payment comparison, purchase windows, RFM segments and
-    region health reports, then every enriched line with its z-score and anomaly flag.  A
-    failed write raises and fails the job.
+    The enriched lines are landed once in the job's zone and every report reads that copy, so
+    raw times are parsed once and a lost executor recomputes from the landed table, not from
+    the raw input.  Writes the top sale per region, payment comparison, purchase windows, RFM
+    segments and region health reports, then every enriched line with its z-score and anomaly
+    flag.  A failed write raises and fails the job.
     """
     zone = zone or work_dir(spark, "retail")
-    tx = load_transactions(spark, tables_dir)
+    tx = spark.read.parquet(parquet_sink(load_transactions(spark, tables_dir), f"{zone}/enriched/transactions"))
     parquet_sink(top_sale(tx), f"{zone}/reports/top_sale_per_region")
     parquet_sink(payment_comparison_of(tx), f"{zone}/reports/payment_comparison")
     parquet_sink(previous_purchase_of(tx), f"{zone}/reports/previous_purchase")
