@@ -15,7 +15,7 @@ from tidelake.operators.knn import exact_top_k
 from tidelake.plans import retrieval as r
 from tidelake.sources import schemas
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, data_root, duck
 
 SQL_CHECKED = ["document_chunks", "text_embeddings", "keyword_postings", "document_index_build",
                "keyword_search", "vector_search", "hybrid_search", "search_snippets", "rag_prompts"]
@@ -165,3 +165,23 @@ def test_answers_one_per_prompt(spark, sf001):
     for p in prompts.collect():
         assert p["user_message"].startswith("Context:\n" + p["context"] + "\n\nQuestion: ")
         assert p["system_message"] == r.SYSTEM_MESSAGE and 1 <= len(p["sources"]) <= 3
+
+
+def test_repeated_files_name_the_first_copy(spark):
+    day = dt.datetime(2026, 1, 1)
+    # Made-up files for the test: three copies (two sharing a time), two empty files, one unique.
+    rows = [("/c/b/two.txt", day, 3, b"abc"), ("/c/a/one.txt", day, 3, b"abc"),
+            ("/c/z/three.txt", day + dt.timedelta(days=1), 3, b"abc"),
+            ("/c/e1.txt", day, 0, b""), ("/c/e2.txt", day, 0, b""), ("/c/u.txt", day, 3, b"xyz")]
+    files = spark.createDataFrame(rows, schemas.BINARY_FILES)
+    got = sorted((row["path"], row["original_path"], row["copies"], row["sourceFile"])
+                 for row in r.repeated_files(files).collect())
+    assert got == [("/c/b/two.txt", "/c/a/one.txt", 3, "two.txt"),
+                   ("/c/z/three.txt", "/c/a/one.txt", 3, "three.txt")]
+
+
+def test_duplicate_documents_match_reference_sql(spark):
+    sf01 = str(data_root() / "sf0.1")
+    want = duck(sf01, r.DUPLICATE_DOCUMENTS_SQL)
+    assert len(want) > 0
+    assert_same_rows(r.duplicate_documents(spark, sf01), want)
