@@ -14,6 +14,9 @@ import pytest
 from tidelake.operators.knn import exact_top_k
 from tidelake.plans import retrieval as r
 from tidelake.sources import schemas
+from tidelake.sources.files import read_files, read_manifest
+from tidelake.sources.streams import binary_file_stream
+from tidelake.streaming import doc_index
 
 from conftest import assert_same_rows, data_root, duck
 
@@ -185,3 +188,28 @@ def test_duplicate_documents_match_reference_sql(spark):
     want = duck(sf01, r.DUPLICATE_DOCUMENTS_SQL)
     assert len(want) > 0
     assert_same_rows(r.duplicate_documents(spark, sf01), want)
+
+
+def test_index_from_a_folder_of_text_files(spark, tmp_path):
+    corpus = tmp_path / "corpus"
+    (corpus / "hr").mkdir(parents=True)
+    (corpus / "it").mkdir()
+    # Made-up documents for the test, one Latin-1 and CRLF, plus a file the pattern skips.
+    (corpus / "hr" / "leave.txt").write_bytes(b"Leave policy\r\nEmployees get 25 days caf\xe9.")
+    (corpus / "it" / "vpn.txt").write_bytes(b"Use the VPN. " * 100)
+    (corpus / "it" / "notes.md").write_bytes(b"not indexed")
+    (tmp_path / "manifest.csv").write_text("filename,title,category\nleave.txt,Leave,hr\nvpn.txt,VPN,it\n")
+    files = read_files(spark, str(corpus), "*.txt")
+    manifest = read_manifest(spark, str(tmp_path / "manifest.csv"))
+    index = r.load_index(spark, r.write_index(files, manifest, str(tmp_path / "index")))
+    got = {(row["sourceFile"], row["chunk_no"], row["title"]) for row in index.chunks.collect()}
+    assert got == {("leave.txt", 0, "Leave"), ("vpn.txt", 0, "VPN"), ("vpn.txt", 1, "VPN")}
+    leave = index.chunks.filter("sourceFile = 'leave.txt'").first()["content"]
+    assert leave == "Leave policy\nEmployees get 25 days café."
+
+    manifest.write.parquet(str(tmp_path / "manifest"))
+    stream = binary_file_stream(spark, str(corpus), pattern="*.txt")
+    doc_index.start_index_updates(stream, str(tmp_path / "manifest"), str(tmp_path / "live"),
+                                  str(tmp_path / "ckpt")).awaitTermination()
+    live = doc_index.current_chunks(spark, str(tmp_path / "live"))
+    assert sorted(live.select("id").collect()) == sorted(index.chunks.select("id").collect())

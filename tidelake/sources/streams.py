@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidelake.sources.schemas import BINARY_FILES
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,9 +21,12 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return reader.load(path)
 
 
-def binary_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files under ``path`` as ``path, modificationTime, length, content`` rows."""
-    reader = spark.readStream.format("binaryFile")
+def binary_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       pattern: str | None = None) -> DataFrame:
+    """New files under ``path`` (sub-folders included) as ``path, modificationTime, length, content`` rows."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES).option("recursiveFileLookup", True)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
