@@ -81,6 +81,17 @@ def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
         F.expr(f"substring(text, __start, {size})").alias("content"))
 
 
+def spread_chunks(chunks: DataFrame, source_partitions: int) -> DataFrame:
+    """Hash-spread chunk rows by id, only when the file scan gave fewer tasks than task slots.
+
+    On a large corpus the scan already yields many balanced tasks and the chunk text is not
+    shuffled; a few large input splits (one Parquet file, one micro-batch) are spread out
+    before the tokenizing and embedding work.
+    """
+    slots = chunks.sparkSession.sparkContext.defaultParallelism
+    return chunks.repartition(slots, "id") if source_partitions < slots else chunks
+
+
 def embedded_chunks(chunks: DataFrame) -> DataFrame:
     """Chunks with ``contentVector`` and their token count ``n_tokens``."""
     toks = tokens("content")
@@ -123,8 +134,8 @@ class SearchIndex:
 
 def write_index(files: DataFrame, manifest: DataFrame, path: str) -> str:
     """Chunk, embed and store the index tables under ``path``, replacing any earlier build."""
-    # Files differ widely in length: spread the chunk rows evenly before tokens and vectors.
-    chunks = embedded_chunks(chunk_documents(document_texts(files, manifest)).repartition("id"))
+    chunks = chunk_documents(document_texts(files, manifest))
+    chunks = embedded_chunks(spread_chunks(chunks, files.rdd.getNumPartitions()))
     parquet_sink(chunks, f"{path}/chunks")
     spark = files.sparkSession
     stored = spark.read.parquet(f"{path}/chunks")

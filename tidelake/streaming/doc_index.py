@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.operators.topk import top_k_per_group
 from tidelake.plans.retrieval import (INDEX_COLUMNS, chunk_documents, document_texts, embedded_chunks,
-                                      postings_of)
+                                      postings_of, spread_chunks)
 from tidelake.sources.sinks import parquet_sink
 
 
@@ -33,7 +33,7 @@ def index_batch(files: DataFrame, manifest: DataFrame, root: str, batch_id: int)
     docs = document_texts(latest, manifest).persist()
     try:
         parquet_sink(docs.select("sourceFile", "path", "modificationTime"), f"{root}/versions/batch_id={batch_id}")
-        chunks = embedded_chunks(chunk_documents(docs).repartition("id"))
+        chunks = embedded_chunks(spread_chunks(chunk_documents(docs), files.rdd.getNumPartitions()))
         parquet_sink(chunks, f"{root}/chunks/batch_id={batch_id}")
         stored = files.sparkSession.read.parquet(f"{root}/chunks/batch_id={batch_id}")
         parquet_sink(postings_of(stored, keep=["sourceFile"]), f"{root}/postings/batch_id={batch_id}")
