@@ -10,7 +10,9 @@ import uuid
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tidelake.functions.text import EMAIL_MASK, EMAIL_PATTERN
 from tidelake.operators.knn import exact_top_k
 from tidelake.plans import retrieval as r
 from tidelake.sources import schemas
@@ -213,3 +215,21 @@ def test_index_from_a_folder_of_text_files(spark, tmp_path):
                                   str(tmp_path / "ckpt")).awaitTermination()
     live = doc_index.current_chunks(spark, str(tmp_path / "live"))
     assert sorted(live.select("id").collect()) == sorted(index.chunks.select("id").collect())
+
+
+def test_redacted_chunks_match_reference_sql(spark, sf001):
+    want = duck(sf001, r.REDACTED_CHUNKS_SQL)
+    got = r.redacted_chunks(spark, sf001)
+    assert_same_rows(got, want)
+    assert got.filter(F.col("content").rlike(EMAIL_PATTERN)).count() == 0
+    assert got.filter(F.col("content").contains(EMAIL_MASK)).count() > 0
+
+
+def test_redaction_masks_an_address_across_a_chunk_boundary(spark):
+    # A made-up address placed so that it would straddle the 800-character cut.
+    content = b"x" * 795 + b" ann.lee@example.invalid tail"
+    files = spark.createDataFrame([("/c/a.txt", dt.datetime(2026, 1, 1), len(content), content)],
+                                  schemas.BINARY_FILES)
+    chunks = r.chunk_documents(r.document_texts(files, spark.createDataFrame([], schemas.DOC_MANIFEST), redact=True))
+    text = "".join(row["content"] for row in sorted(chunks.collect(), key=lambda row: row["chunk_no"]))
+    assert text == "x" * 795 + " [email] tail"

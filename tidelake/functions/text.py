@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 EMBED_DIM = 64
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# An e-mail address: local part, '@', domain with a dot and a top-level name of 2+ letters.
+EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+EMAIL_MASK = "[email]"
 
 
 def _col(c) -> Column:
@@ -28,6 +31,11 @@ def latin1_text(content) -> Column:
     return F.regexp_replace(F.decode(_col(content), "ISO-8859-1"), "\r\n?", "\n")
 
 
+def mask_emails(text) -> Column:
+    """Every e-mail address in the text replaced by ``[email]``."""
+    return F.regexp_replace(_col(text), EMAIL_PATTERN, EMAIL_MASK)
+
+
 def last_path_segment(path) -> Column:
     return F.substring_index(_col(path), "/", -1)
 

@@ -29,7 +29,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidelake.functions.text import chunk_id, hashed_vector, last_path_segment, latin1_text, term_counts, tokens
+from tidelake.functions.text import (EMAIL_MASK, EMAIL_PATTERN, chunk_id, hashed_vector, last_path_segment, latin1_text,
+                                     mask_emails, term_counts, tokens)
 from tidelake.operators.knn import approx_top_k, exact_top_k
 from tidelake.operators.topk import broadcast_if_bounded, score_order, top_k_per_group
 from tidelake.session import work_dir
@@ -55,15 +56,18 @@ HIT_COLUMNS = ["query_id", "id", "score", "rank"]
 
 # ---------------------------------------------------------------- documents and chunks
 
-def document_texts(files: DataFrame, manifest: DataFrame) -> DataFrame:
+def document_texts(files: DataFrame, manifest: DataFrame, redact: bool = False) -> DataFrame:
     """One row per file: ``path, modificationTime, sourceFile, title, category, text``.
 
     Works on a batch or a streaming frame of ``binaryFile`` rows.  The manifest (one row per
-    file name) is joined before chunking, on file rows rather than chunk rows.
+    file name) is joined before chunking, on file rows rather than chunk rows.  With
+    ``redact``, e-mail addresses are masked in the whole text before it is cut, so no address
+    survives split across two chunks.
     """
     m = manifest.select(F.col("filename").alias("sourceFile"), "title", "category")
+    text = latin1_text("content")
     docs = files.select("path", "modificationTime", last_path_segment("path").alias("sourceFile"),
-                        latin1_text("content").alias("text"))
+                        (mask_emails(text) if redact else text).alias("text"))
     return docs.join(m, "sourceFile", "left")
 
 
@@ -132,9 +136,12 @@ class SearchIndex:
     avgdl: float
 
 
-def write_index(files: DataFrame, manifest: DataFrame, path: str) -> str:
-    """Chunk, embed and store the index tables under ``path``, replacing any earlier build."""
-    chunks = chunk_documents(document_texts(files, manifest))
+def write_index(files: DataFrame, manifest: DataFrame, path: str, redact: bool = False) -> str:
+    """Chunk, embed and store the index tables under ``path``, replacing any earlier build.
+
+    With ``redact``, e-mail addresses are masked before anything is chunked or stored.
+    """
+    chunks = chunk_documents(document_texts(files, manifest, redact))
     chunks = embedded_chunks(spread_chunks(chunks, files.rdd.getNumPartitions()))
     parquet_sink(chunks, f"{path}/chunks")
     spark = files.sparkSession
@@ -300,6 +307,12 @@ def document_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chunk_documents(document_texts(files, manifest)).select(*CHUNK_COLUMNS)
 
 
+def redacted_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chunks of every text file with e-mail addresses masked before cutting, ready to index."""
+    files, manifest = _inputs(spark, tables_dir)
+    return chunk_documents(document_texts(files, manifest, redact=True)).select(*CHUNK_COLUMNS)
+
+
 def text_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offline embeddings of every chunk (kind ``chunk``) and every question (kind ``query``)."""
     chunks = document_chunks(spark, tables_dir)
@@ -524,3 +537,15 @@ SELECT h.path, regexp_extract(h.path, '[^/]*$') AS sourceFile, h.length, h.conte
 FROM hashed h JOIN firsts f USING (content_sha256)
 WHERE h.path <> f.original_path
 """
+
+REDACTED_CHUNKS_SQL = ("WITH " + _RETRIEVAL_CTES + """,
+redacted AS (
+    SELECT sourceFile, regexp_replace(text, '""" + EMAIL_PATTERN + """', '""" + EMAIL_MASK + """', 'g') AS text
+    FROM files),
+redacted_chunks AS (
+    SELECT sha256(f.sourceFile || '#' || c.n::VARCHAR) AS id, f.sourceFile, c.n::INTEGER AS chunk_no,
+           m.title, m.category, substr(f.text, (c.n * 800 + 1)::BIGINT, 800) AS content
+    FROM redacted f
+    CROSS JOIN LATERAL (SELECT unnest(range(0, ceil(length(f.text) / 800.0)::BIGINT)) AS n) c
+    LEFT JOIN doc_manifest m ON m.filename = f.sourceFile)
+SELECT id, sourceFile, chunk_no, title, category, content FROM redacted_chunks""")
