@@ -1,0 +1,19 @@
+"""Spread a narrow input over the cluster's task slots before CPU-heavy row work.
+
+A large table is read as many balanced scan tasks and needs nothing here.  A single small file
+(one Parquet row group, one micro-batch file) is read by one task, and a per-row parse over it
+would run on one core while the others wait.  Only in that case are the rows hashed on a key
+over the task slots; hashing on a key keeps a retried task's rows in the same place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` hash-partitioned on ``keys`` over the task slots when its scan has fewer tasks."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)

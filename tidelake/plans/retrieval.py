@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.text import (EMAIL_MASK, EMAIL_PATTERN, chunk_id, hashed_vector, last_path_segment, latin1_text,
                                      mask_emails, term_counts, tokens)
 from tidelake.operators.knn import approx_top_k, exact_top_k
+from tidelake.operators.spread import spread_if_narrow
 from tidelake.operators.topk import broadcast_if_bounded, score_order, top_k_per_group
 from tidelake.session import work_dir
 from tidelake.sources.sinks import parquet_sink
@@ -85,17 +86,6 @@ def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
         F.expr(f"substring(text, __start, {size})").alias("content"))
 
 
-def spread_chunks(chunks: DataFrame, source_partitions: int) -> DataFrame:
-    """Hash-spread chunk rows by id, only when the file scan gave fewer tasks than task slots.
-
-    On a large corpus the scan already yields many balanced tasks and the chunk text is not
-    shuffled; a few large input splits (one Parquet file, one micro-batch) are spread out
-    before the tokenizing and embedding work.
-    """
-    slots = chunks.sparkSession.sparkContext.defaultParallelism
-    return chunks.repartition(slots, "id") if source_partitions < slots else chunks
-
-
 def embedded_chunks(chunks: DataFrame) -> DataFrame:
     """Chunks with ``contentVector`` and their token count ``n_tokens``."""
     toks = tokens("content")
@@ -141,8 +131,8 @@ def write_index(files: DataFrame, manifest: DataFrame, path: str, redact: bool =
 
     With ``redact``, e-mail addresses are masked before anything is chunked or stored.
     """
-    chunks = chunk_documents(document_texts(files, manifest, redact))
-    chunks = embedded_chunks(spread_chunks(chunks, files.rdd.getNumPartitions()))
+    # A narrow scan (a few large splits) is spread out before the tokenizing and embedding work.
+    chunks = embedded_chunks(spread_if_narrow(chunk_documents(document_texts(files, manifest, redact)), "id"))
     parquet_sink(chunks, f"{path}/chunks")
     spark = files.sparkSession
     stored = spark.read.parquet(f"{path}/chunks")

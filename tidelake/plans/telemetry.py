@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.json import pick, picked_number, picked_string, typed_entries
 from tidelake.functions.parsing import utc_timestamp
+from tidelake.operators.spread import spread_if_narrow
 from tidelake.session import use_utc
 from tidelake.sources.tables import typed_extract
 
@@ -107,8 +108,9 @@ def first_write_flags(valid_rows: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- batch queries
 
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw messages, spread over the task slots first when the table is a narrow scan."""
     use_utc(spark)
-    return typed_extract(spark, tables_dir, "turbine_messages")
+    return spread_if_narrow(typed_extract(spark, tables_dir, "turbine_messages"), "msg_seq")
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
