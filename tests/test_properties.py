@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidelake.operators.knn import round_half_up
+from tidelake.operators.spread import spread_if_narrow
 from tidelake.operators.topk import score_order, top_k_per_group
 from tidelake.plans import retrieval as r
 from tidelake.sources import schemas
@@ -67,3 +68,12 @@ def test_top_k_per_group_equals_sorting(spark, rows, k):
         ranked = sorted(((s, i) for q, s, i in rows if q == g), key=lambda t: (-rounded[t[0]], t[1]))[:k]
         want += [(g, n, i) for n, (_, i) in enumerate(ranked, 1)]
     assert got == sorted(want)
+
+
+def test_spread_only_when_narrow(spark):
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(0, 100, 1, slots + 2)
+    assert spread_if_narrow(narrow, "id").rdd.getNumPartitions() == slots
+    assert spread_if_narrow(wide, "id").rdd.getNumPartitions() == slots + 2
+    assert sorted(r["id"] for r in spread_if_narrow(narrow, "id").collect()) == list(range(100))
