@@ -188,11 +188,21 @@ def vector_hits(index: SearchIndex, questions: DataFrame, n_questions: int, k: i
     return exact_top_k(items, q, k, index.n_chunks, n_questions).select(*HIT_COLUMNS)
 
 
+# Below this many chunks a flat exact search costs less than training the k-means cells.
+IVF_MIN_CHUNKS = 50_000
+
+
 def approx_vector_hits(index: SearchIndex, questions: DataFrame, k: int = VECTOR_K,
                        n_lists: int | None = None, n_probe: int | None = None) -> DataFrame:
-    """Like :func:`vector_hits`, searching only the k-means cells nearest each question."""
+    """Like :func:`vector_hits`, searching only the k-means cells nearest each question.
+
+    With default settings an index under ``IVF_MIN_CHUNKS`` chunks is searched exactly;
+    giving ``n_lists`` or ``n_probe`` always uses the cells.
+    """
     q = question_vectors(questions).filter(F.exists("vector", lambda v: v != 0))
     items = index.chunks.select("id", F.col("contentVector").alias("vector"))
+    if n_lists is None and n_probe is None and index.n_chunks < IVF_MIN_CHUNKS:
+        return exact_top_k(items, q, k, index.n_chunks, questions.count()).select(*HIT_COLUMNS)
     return approx_top_k(items, q, k, index.n_chunks, n_lists=n_lists, n_probe=n_probe).select(*HIT_COLUMNS)
 
 
