@@ -324,8 +324,15 @@ def text_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyword_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Term frequency of each term in each chunk, with the term's document frequency."""
-    postings = postings_of(document_chunks(spark, tables_dir))
+    """Term frequency of each term in each chunk, with the term's document frequency.
+
+    The postings are written once to the job's folder, so the corpus is read and tokenized in
+    one pass; document frequencies are counted from the stored copy.
+    """
+    files, manifest = _inputs(spark, tables_dir)
+    chunks = spread_if_narrow(chunk_documents(document_texts(files, manifest)), "id")
+    path = parquet_sink(postings_of(chunks), f"{work_dir(spark, 'keyword_postings')}/postings")
+    postings = spark.read.parquet(path)
     # One row per term; adaptive execution broadcasts it when small and splits hot terms if not.
     return postings.join(term_frequencies(postings), "term").select(
         "term", "id", "tf", F.col("df").cast("long").alias("df"), "chunk_len")
