@@ -132,3 +132,17 @@ def test_spark_edge_cases(spark, tmp_path):
     late = {r.PartitionKey: tuple(r)[1:] for r in t.late_readings(
         t.first_write_flags(t.metric_rows(t.decode_telemetry(df).filter("error is null"))).filter("stored")).collect()}
     assert late["c"] == (1, 1, 2 * 86400 + 9 * 3600) and late["a"][1] == 3
+
+
+def test_rejects_by_reason_equal_pandas_counts(spark, sf001):
+    decoded = t.decoded_messages(spark, sf001).select("enqueued_at", "error").toPandas()
+    decoded["day"] = decoded["enqueued_at"].dt.date
+    totals = decoded.groupby("day").size()
+    want = {}
+    for (day, reason), n in decoded.dropna(subset=["error"]).groupby(["day", "error"]).size().items():
+        want[(day, reason)] = (n, totals[day])
+    got = {(r["day"], r["reason"]): (r["rejected"], r["messages"], r["share"])
+           for r in t.telemetry_rejects_by_reason(spark, sf001).collect()}
+    assert set(got) == set(want) and len(want) > 0
+    for key, (n, total) in want.items():
+        assert got[key][:2] == (n, total) and got[key][2] == pytest.approx(n / total)

@@ -193,6 +193,25 @@ def turbine_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_health(decoded_messages(spark, tables_dir))
 
 
+def rejects_by_reason(decoded: DataFrame) -> DataFrame:
+    """Per UTC day of arrival and error reason: rejected messages and their share of the day.
+
+    Both counts come from one aggregation per (day, reason) plus the valid messages, combined
+    map-side; the per-day total is a window over that small result (days x reasons rows).
+    """
+    day = F.to_date("enqueued_at").alias("day")
+    g = decoded.groupBy(day, F.col("error").alias("reason")).agg(F.count(F.lit(1)).cast("long").alias("n"))
+    w = Window.partitionBy("day")
+    with_total = g.withColumn("messages", F.sum("n").over(w).cast("long"))
+    return with_total.filter(F.col("reason").isNotNull()).select(
+        "day", "reason", F.col("n").alias("rejected"), "messages",
+        (F.col("n") / F.col("messages")).alias("share"))
+
+
+def telemetry_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rejects_by_reason(decoded_messages(spark, tables_dir))
+
+
 def late_readings(stored: DataFrame, late_after_seconds: int = 60) -> DataFrame:
     """How late stored readings arrive per turbine: count, late count and the largest delay."""
     timed = stored.withColumn("rt", reading_time()).filter(F.col("rt").isNotNull())
