@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ PIVOT_CATEGORIES = ("Electronics", "Clothing", "Food", "Home")
 SEGMENT_CUTOFFS = ((10, 6), (15, 6))
 SEGMENTS = ("Champion", "Loyal", "At Risk")
 SWEEP_THRESHOLDS = (1.5, 2.0)
+# Report writes of the retail job submitted at the same time.
+REPORT_THREADS = 4
 
 ENRICHED_COLUMNS = ["id", "transaction_id", "customer", "region", "category", "unit_price",
                     "quantity", "ts", "payment_method", "total_revenue", "revenue_per_unit"]
@@ -393,12 +396,21 @@ def retail_anomaly_store(spark: SparkSession, tables_dir: str, zone: str | None
     """
     zone = zone or work_dir(spark, "retail")
     tx = spark.read.parquet(parquet_sink(load_transactions(spark, tables_dir), f"{zone}/enriched/transactions"))
-    parquet_sink(top_sale(tx), f"{zone}/reports/top_sale_per_region")
-    parquet_sink(payment_comparison_of(tx), f"{zone}/reports/payment_comparison")
-    parquet_sink(previous_purchase_of(tx), f"{zone}/reports/previous_purchase")
-    parquet_sink(running_spend_of(tx), f"{zone}/reports/running_spend")
-    parquet_sink(rfm_segments_of(rfm_scores_of(rfm_metrics_of(tx))), f"{zone}/reports/rfm_segments")
-    parquet_sink(region_health_of(tx), f"{zone}/reports/region_health")
+    reports = {
+        "top_sale_per_region": lambda: top_sale(tx),
+        "payment_comparison": lambda: payment_comparison_of(tx),
+        "previous_purchase": lambda: previous_purchase_of(tx),
+        "running_spend": lambda: running_spend_of(tx),
+        "rfm_segments": lambda: rfm_segments_of(rfm_scores_of(rfm_metrics_of(tx))),
+        "region_health": lambda: region_health_of(tx),
+    }
+    # The reports are independent jobs: submitted together, small ones fill the slots that a
+    # narrow one leaves idle.  Any failed write raises here.
+    with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+        writes = [pool.submit(lambda n=name, f=build: parquet_sink(f(), f"{zone}/reports/{n}"))
+                  for name, build in reports.items()]
+        for w in writes:
+            w.result()
     path = parquet_sink(zscore_anomalies(tx, threshold=threshold), f"{zone}/scored/transactions")
     return spark.read.parquet(path)
 
