@@ -23,6 +23,7 @@ top-k lists move between tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
@@ -136,13 +137,23 @@ def write_index(files: DataFrame, manifest: DataFrame, path: str, redact: bool =
     parquet_sink(chunks, f"{path}/chunks")
     spark = files.sparkSession
     stored = spark.read.parquet(f"{path}/chunks")
-    postings = postings_of(stored)
-    parquet_sink(postings.sortWithinPartitions("term"), f"{path}/postings")
-    parquet_sink(term_frequencies(spark.read.parquet(f"{path}/postings")), f"{path}/terms")
-    corpus = stored.agg(F.count(F.lit(1)).cast("long").alias("n_chunks"),
-                        F.coalesce(F.avg("n_tokens"), F.lit(0.0)).alias("avgdl"))
-    parquet_sink(corpus.coalesce(1), f"{path}/corpus")
-    parquet_sink(stored.select("id", F.lit(True).alias("succeeded")), f"{path}/report")
+
+    def postings_and_terms() -> None:
+        parquet_sink(postings_of(stored).sortWithinPartitions("term"), f"{path}/postings")
+        parquet_sink(term_frequencies(spark.read.parquet(f"{path}/postings")), f"{path}/terms")
+
+    def corpus() -> None:
+        stats = stored.agg(F.count(F.lit(1)).cast("long").alias("n_chunks"),
+                           F.coalesce(F.avg("n_tokens"), F.lit(0.0)).alias("avgdl"))
+        parquet_sink(stats.coalesce(1), f"{path}/corpus")
+
+    def report() -> None:
+        parquet_sink(stored.select("id", F.lit(True).alias("succeeded")), f"{path}/report")
+
+    # Independent writes over the stored chunks run as concurrent jobs; a failure raises.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        for done in [pool.submit(step) for step in (postings_and_terms, corpus, report)]:
+            done.result()
     return path
 
 
