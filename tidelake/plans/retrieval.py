@@ -2,7 +2,8 @@
 chat prompts for answering questions from the retrieved text.
 
 The index job reads text files with their manifest, cuts them into 800-character chunks with
-stable ids, embeds each chunk and writes three tables under one folder:
+stable ids (optionally masking e-mail addresses first), embeds each chunk and writes these
+tables under one folder:
 
 * ``chunks``   -- ``id, sourceFile, chunk_no, title, category, content, contentVector, n_tokens``
 * ``postings`` -- ``term, id, tf, chunk_len``: one row per term occurring in a chunk
@@ -17,7 +18,11 @@ rank)``.  Keyword search joins the question terms to the postings and sums BM25
 Zaragoza, 2009); vector search is exact cosine top-k over blocked pairs (see
 :mod:`tidelake.operators.knn`); hybrid search fuses both lists by reciprocal rank (Cormack,
 Clarke and Buettcher, SIGIR 2009).  Every question batch is processed whole; only per-question
-top-k lists move between tasks.
+top-k lists move between tasks.  Approximate vector search files chunks under k-means cells
+and searches the cells nearest each question.
+
+Also here: files whose bytes repeat an earlier file's, and reference SQL (DuckDB) stating what
+each query returns, used by the tests.
 """
 
 from __future__ import annotations
