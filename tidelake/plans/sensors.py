@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +43,24 @@ def sensor_raw_export(spark: SparkSession, tables_dir: str, zone: str | None = N
     zone = zone or work_dir(spark, "sensor_raw")
     raw = typed_extract(spark, tables_dir, "sensor_readings")
     schema = schemas.SENSOR_READINGS
-    csv_back = read_csv(spark, csv_sink(raw, f"{zone}/csv"), schema)
-    json_back = read_jsonl(spark, jsonl_sink(raw, f"{zone}/jsonl"), schema)
-    parquet_back = spark.read.schema(schema).parquet(parquet_sink(raw, f"{zone}/parquet"))
-    for name, copy in (("csv", csv_back), ("jsonl", json_back), ("parquet", parquet_back)):
+    exports = {
+        "csv": lambda: read_csv(spark, csv_sink(raw, f"{zone}/csv"), schema),
+        "jsonl": lambda: read_jsonl(spark, jsonl_sink(raw, f"{zone}/jsonl"), schema),
+        "parquet": lambda: spark.read.schema(schema).parquet(parquet_sink(raw, f"{zone}/parquet")),
+    }
+
+    def export_and_verify(name: str) -> DataFrame:
+        copy = exports[name]()
         diff = reconcile(raw, copy).first()
         if diff["only_left"] or diff["only_right"]:
             raise RuntimeError(f"{name} copy differs from the input: {diff.asDict()}")
-    return parquet_back
+        return copy
+
+    # The three formats are independent jobs, submitted together; any difference raises.
+    with ThreadPoolExecutor(max_workers=len(exports)) as pool:
+        copies = {name: pool.submit(export_and_verify, name) for name in exports}
+        verified = {name: f.result() for name, f in copies.items()}
+    return verified["parquet"]
 
 
 def sensor_refinement(spark: SparkSession, tables_dir: str, zone: str | None = None,
