@@ -85,3 +85,32 @@ def test_incremental_index_replaces_changed_files(spark, tmp_path):
     assert {row[1] for row in got_rows} == {"a.txt", "c.txt"}
     postings = doc_index.current_postings(spark, root)
     assert {row["term"] for row in postings.collect()} == {"alpha", "changed", "café"}
+
+
+def test_compaction_keeps_the_current_index(spark, tmp_path):
+    landing, root, ckpt = str(tmp_path / "landing"), str(tmp_path / "index"), str(tmp_path / "ckpt")
+    manifest = str(tmp_path / "manifest")
+    spark.createDataFrame([("a.txt", "A", "x")], schemas.DOC_MANIFEST).write.parquet(manifest)
+
+    def run():
+        stream = file_stream(spark, f"{landing}/*", schemas.BINARY_FILES)
+        doc_index.start_index_updates(stream, manifest, root, ckpt).awaitTermination()
+
+    def state():
+        chunks = sorted(rows_of_spark(doc_index.current_chunks(spark, root), r.INDEX_COLUMNS), key=repr)
+        terms = sorted(rows_of_spark(doc_index.current_postings(spark, root), ["term", "id", "tf"]), key=repr)
+        return chunks, terms
+
+    _write(spark, DOC_BATCHES[0], f"{landing}/b0", schemas.BINARY_FILES)
+    run()
+    before = state()
+    assert doc_index.compact_index(spark, root) == 0
+    assert state() == before
+    assert doc_index.compact_index(spark, root) == 0  # compacting again changes nothing
+    assert state() == before
+    _write(spark, DOC_BATCHES[1], f"{landing}/b1", schemas.BINARY_FILES)
+    run()
+    after = state()
+    assert {row[1] for row in after[0]} == {"a.txt", "c.txt"}
+    assert doc_index.compact_index(spark, root) == 1
+    assert state() == after and len({row[0] for row in after[0]}) == len(after[0])

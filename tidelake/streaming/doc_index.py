@@ -58,20 +58,79 @@ def start_index_updates(files: DataFrame, manifest_path: str, root: str, checkpo
     return writer.start()
 
 
-def _latest_versions(spark: SparkSession, root: str) -> DataFrame:
-    versions = spark.read.parquet(f"{root}/versions")
+def _snapshot_upto(spark: SparkSession, root: str) -> int | None:
+    """The last batch covered by the newest snapshot, or None before the first compaction."""
+    path = f"{root}/snapshot/versions"
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
+        return None
+    row = spark.read.parquet(path).agg(F.max("upto").alias("upto")).first()
+    return None if row["upto"] is None else int(row["upto"])
+
+
+def _rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Rows of one index table: the newest snapshot plus the batches after it.
+
+    The log is partitioned by ``batch_id``, so the batches a snapshot covers are pruned unread.
+    """
+    log = spark.read.parquet(f"{root}/{name}")
+    upto = _snapshot_upto(spark, root)
+    if upto is None:
+        return log
+    snap = spark.read.parquet(f"{root}/snapshot/{name}").filter(F.col("upto") == upto).drop("upto")
+    return snap.unionByName(log.filter(F.col("batch_id") > upto), allowMissingColumns=True)
+
+
+def _latest_versions(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    versions = _rows(spark, root, "versions")
+    if upto is not None:
+        versions = versions.filter(F.col("batch_id") <= upto)
     newest = F.max(F.struct("modificationTime", "batch_id")).alias("v")
-    return versions.groupBy("sourceFile").agg(newest).select("sourceFile", F.col("v.batch_id").alias("batch_id"))
+    return versions.groupBy("sourceFile").agg(newest).select(
+        "sourceFile", F.col("v.modificationTime").alias("modificationTime"), F.col("v.batch_id").alias("batch_id"))
+
+
+def _current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    latest = _latest_versions(spark, root).select("sourceFile", "batch_id")
+    return _rows(spark, root, name).join(latest, ["sourceFile", "batch_id"])
 
 
 def current_chunks(spark: SparkSession, root: str) -> DataFrame:
     """The chunk table as of the last committed batch: each file's latest version only."""
-    chunks = spark.read.parquet(f"{root}/chunks")
-    return chunks.join(_latest_versions(spark, root), ["sourceFile", "batch_id"]).select(*INDEX_COLUMNS)
+    return _current(spark, root, "chunks").select(*INDEX_COLUMNS)
 
 
 def current_postings(spark: SparkSession, root: str) -> DataFrame:
     """``term, id, tf, chunk_len`` of the current chunks."""
-    postings = spark.read.parquet(f"{root}/postings")
-    return postings.join(_latest_versions(spark, root), ["sourceFile", "batch_id"]).select(
-        "term", "id", "tf", "chunk_len")
+    return _current(spark, root, "postings").select("term", "id", "tf", "chunk_len")
+
+
+def compact_index(spark: SparkSession, root: str) -> int | None:
+    """Write the current index as a snapshot covering every committed batch; returns that batch.
+
+    Readers then take the snapshot and only later batches, so reads stop growing with the
+    history of old versions.  Earlier snapshots and batch folders are left in place (a reader
+    that started before may still use them).  When the newest snapshot already covers the last
+    batch nothing is written, so compacting twice is harmless.  Run it between stream batches or from the
+    stream's own writer, as with any single-writer table.
+    """
+    versions = spark.read.parquet(f"{root}/versions")
+    top = versions.agg(F.max("batch_id").alias("b")).first()["b"]
+    if top is None:
+        return None
+    upto = int(top)
+    prior = _snapshot_upto(spark, root)
+    if prior is not None and prior >= upto:
+        return prior  # the newest snapshot already covers every committed batch
+    # The latest version of each file among batches up to ``upto``, fixed once in a staging
+    # folder so that chunks and postings are cut against the same versions.
+    staged = parquet_sink(_latest_versions(spark, root, upto), f"{root}/snapshot_staging/upto={upto}")
+    keys = spark.read.parquet(staged)
+    for name in ("chunks", "postings"):
+        rows = _rows(spark, root, name).filter(F.col("batch_id") <= upto)
+        parquet_sink(rows.join(keys.select("sourceFile", "batch_id"), ["sourceFile", "batch_id"]),
+                     f"{root}/snapshot/{name}/upto={upto}")
+    # The versions snapshot is what readers look for, so it is written last.
+    parquet_sink(keys, f"{root}/snapshot/versions/upto={upto}")
+    return upto
