@@ -13,6 +13,9 @@ own output.  Readers take, for every file, only the rows of its latest version (
 modification time, then latest batch), so a changed file's old chunks drop out, a file that
 became empty has none, and no chunk id appears twice.  Nothing is rewritten in place: the work
 per batch is proportional to the batch, not to the index.  Progress is the checkpoint folder.
+
+:func:`compact_index` writes the resolved index as ``snapshot/*/upto=N``; readers then combine
+the newest snapshot with the batches after ``N`` only, so reads do not grow with history.
 """
 
 from __future__ import annotations
