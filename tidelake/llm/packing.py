@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,7 @@ MAX_TOKENS = 4096
 SEPARATOR_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words whose ids each worker remembers, about 250 MB at most.
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 1_200_000
 #: Texts encoded at a time.
 TEXTS = 256
 
@@ -98,6 +99,12 @@ class _Encoder:
         self._known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(words, encoded))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> _Encoder:
+    """One encoder for all tasks of a worker."""
+    return _Encoder(tokenizer_json)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
                  max_tokens: int = MAX_TOKENS, with_ids: bool = False) -> DataFrame:
     """The documents' token ids, each ended by a separator, in pieces of at most ``max_tokens``.
@@ -113,7 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id"
     separator, step = np.array([SEPARATOR_ID], "<u4").tobytes(), 4 * max_tokens
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _Encoder(vocabulary.value)
+        encode = _encoder(vocabulary.value)
         for batch in batches:
             at, piece, length, crc, kept = [], [], [], [], []
             texts = (encode(batch["text"].slice(k, TEXTS).to_pylist()) for k in range(0, len(batch), TEXTS))
