@@ -74,11 +74,16 @@ def _candidates(text: bytes, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _unsorted(named: np.ndarray, groups: int, flags: list[dict] | None) -> np.ndarray:
-    """Flags in the order of ``named``; they come back ordered by name group."""
+    """Flags in the order of ``named``; they come back by name group, without groups that have none set."""
     found = np.zeros(len(named), bool)
     if flags:
-        order = np.argsort((named % np.uint64(groups)).astype(np.uint32), kind="stable")
-        found[order] = np.frombuffer(b"".join(part["flags"] for part in flags), bool)
+        group = (named % np.uint64(groups)).astype(np.uint32)
+        ends = np.cumsum(np.bincount(group, minlength=groups))
+        ordered = found.copy()
+        for part in flags:
+            end = ends[part["part"]]
+            ordered[end - len(part["flags"]):end] = np.frombuffer(part["flags"], bool)
+        found[np.argsort(group, kind="stable")] = ordered
     return found
 
 
@@ -133,7 +138,10 @@ def _flagged(docs: DataFrame, name: Callable[[dict], np.ndarray], groups: int, e
         shared = owner > least if earlier_only else np.repeat(np.maximum.reduceat(owner, first), size) > least
         flags = np.empty(len(named), np.uint8)
         flags[order] = shared
-        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        begins = np.concatenate([[0], np.cumsum(counts)[:-1]])
+        some = np.maximum.reduceat(flags, begins) > 0
+        flags, keys = flags[np.repeat(some, counts)], keys[some]
+        ends = np.concatenate([[0], np.cumsum(counts[some])]).astype(np.int32)
         return pa.table({"key": keys, "part": pa.array(np.full(len(keys), table["part"][0].as_py(), np.int32)),
                          "flags": pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(flags)])})
 
@@ -163,7 +171,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = ROUNDS * (1 + size * len(COVER) // PERIOD // SORTED_NAMES // ROUNDS)
 
     sampled = _flagged(rows.select("key", "id", "text"), lambda row: _sampled(row["text"])[1], groups, False, f"{folder}/sampled")
-    sampled = sampled.filter(F.exists("flags", lambda part: F.instr(part["flags"].cast("string"), "\x01") > 0)).withColumnRenamed("flags", "near")
+    sampled = sampled.withColumnRenamed("flags", "near")
 
     def candidates(row: dict) -> tuple[np.ndarray, np.ndarray]:
         return _candidates(row["text"], _unsorted(_sampled(row["text"])[1], groups, row["near"]))
