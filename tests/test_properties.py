@@ -11,7 +11,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidelake.operators.knn import round_half_up
-from tidelake.operators.spread import spread_if_narrow
 from tidelake.operators.topk import score_order, top_k_per_group
 from tidelake.plans import retrieval as r
 from tidelake.sources import schemas
@@ -70,10 +69,47 @@ def test_top_k_per_group_equals_sorting(spark, rows, k):
     assert got == sorted(want)
 
 
-def test_spread_only_when_narrow(spark):
-    slots = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    wide = spark.range(0, 100, 1, slots + 2)
-    assert spread_if_narrow(narrow, "id").rdd.getNumPartitions() == slots
-    assert spread_if_narrow(wide, "id").rdd.getNumPartitions() == slots + 2
-    assert sorted(r["id"] for r in spread_if_narrow(narrow, "id").collect()) == list(range(100))
+def test_title_case_after_any_white_space(spark):
+    from tidelake.functions.parsing import title_case
+    names = ["ann\tlee", " jo  o'neil-SMITH", "", "é É"]
+    got = [r[0] for r in spark.createDataFrame([(n,) for n in names], "n string").select(title_case("n")).collect()]
+    assert got == ["Ann\tLee", " Jo  O'neil-smith", "", "É É"]
+
+
+def test_csv_keeps_null_empty_and_marker_texts_apart(spark, tmp_path):
+    from tidelake.sources.sinks import csv_sink, read_csv
+    df = spark.createDataFrame([(1, None), (2, ""), (3, r"\N"), (4, r"\\N"), (5, 'a,"b"\n c '), (6, " ")], "i int, t string")
+    back = read_csv(spark, csv_sink(df, str(tmp_path / "csv")), df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_email_addresses_in_any_script_are_masked(spark):
+    from tidelake.functions.text import mask_emails
+    # addresses made up for the test
+    text = "o'neil@example.com, jörg@web.de and a@bücher.de."
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(mask_emails("t")).first()[0] == "[email], [email] and [email]."
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    from tidelake.functions.json import json_entries
+    bodies = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} xyz', '{"a": 1}{"a": 2}', "{'a': 1}", '{"a": 1}] xyz', "[]", "1", '{"a"', ""]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, b string")
+    accepted = [r[0] for r in df.filter(json_entries(df["b"]).isNotNull()).orderBy("i").collect()]
+    assert accepted == [0, 1]
+
+
+def test_store_takes_undated_partitions_after_dated_ones(spark, tmp_path):
+    from tidelake.operators.keyed_store import BATCH_COL, insert_first_wins, read_store
+    schema, path = "k string, n int, day string", str(tmp_path / "store")
+    for batch_id, rows in enumerate([[("a", 1, "2025-06-01")], [("b", 1, "other"), ("a", 2, "2025-06-01")], [("b", 2, "other")]]):
+        insert_first_wins(spark.createDataFrame(rows, schema), batch_id, path, ["k"], ["n"], "day")
+    stored = read_store(spark, path, f"{schema}, {BATCH_COL} long")
+    rows = stored.select("k", "n", "day", BATCH_COL).collect()
+    assert sorted(map(tuple, rows)) == [("a", 1, "2025-06-01", 0), ("b", 1, "other", 1)]
+
+
+def test_only_a_local_master_may_do_without_a_shared_folder():
+    from tidelake.session import is_local
+    assert is_local("local[*]") and is_local("local") and is_local("local[4,2]")
+    assert not is_local("local-cluster[3,2,1024]") and not is_local("spark://host:7077") and not is_local("yarn")

@@ -14,8 +14,13 @@ NUMERIC_TYPE_RE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def json_entries(body: Column) -> Column:
-    """The object's ``(key, value)`` entries in text order, or null when it is not an object."""
-    return F.map_entries(F.from_json(body, "map<string,variant>"))
+    """The object's ``(key, value)`` entries in text order, or null when the body isn't one JSON object.
+
+    The parser ignores what follows the first value.  As an array's only element, nothing can.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    alone = body.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(listed) == 1)
+    return F.when(alone, F.map_entries(F.get(listed, F.lit(0))))
 
 
 def last_entry(entries: Column, name: str) -> Column:

@@ -60,8 +60,10 @@ def utc_timestamp(c, *, space: bool = True, t_sep: bool = True, date_only: bool
 
 
 def title_case(c) -> Column:
-    """Upper-case the first letter of every word after a space and lower-case the rest.
+    """Upper-case the first letter of every word after white space and lower-case the rest.
 
     Hyphens and apostrophes start no new word and spacing is kept as it is.
     """
-    return F.initcap(_col(c))
+    # initcap alone starts words after plain spaces only
+    pieces = F.regexp_extract_all(_col(c), F.lit(r"(\s+|\S+)"), F.lit(1))
+    return F.array_join(F.transform(pieces, F.initcap), "")

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 EMBED_DIM = 64
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
-# An e-mail address: local part, '@', domain with a dot and a top-level name of 2+ letters.
-EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
+# An e-mail address: local part, '@', domain with a dot and a top-level name of 2+ letters, in any
+# script.  \x27 is the apostrophe and \x7B-\x7D the braces and bar, which SQL text would end or expand.
+EMAIL_PATTERN = (r"[\p{L}\p{M}\p{N}.!#$%&\x27*+/=?^_`~\x7B-\x7D-]+"
+                 r"@[\p{L}\p{M}\p{N}.-]+\.[\p{L}\p{M}]{2,}")
 EMAIL_MASK = "[email]"
 
 

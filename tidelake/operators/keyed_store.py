@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 BATCH_COL = "batch_id"
 
@@ -32,13 +32,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame | None:
+def read_store(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
+    """The stored rows, or None before the first write.
+
+    The schema is declared: folder names alone would make a day column a date until the first
+    value that isn't one.  A damaged store raises instead of looking empty.
+    """
     if not _exists(spark, path):
         return None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path)
 
 
 def insert_first_wins(batch: DataFrame, batch_id: int, path: str, keys: Sequence[str],
@@ -51,7 +53,7 @@ def insert_first_wins(batch: DataFrame, batch_id: int, path: str, keys: Sequence
     """
     spark = batch.sparkSession
     candidates = first_per_key(batch, keys, order) if order else batch.dropDuplicates(list(keys))
-    store = read_store(spark, path)
+    store = read_store(spark, path, T.StructType([*candidates.schema.fields, T.StructField(BATCH_COL, T.LongType())]))
     if store is not None:
         parts = [r[0] for r in candidates.select(partition_col).distinct().collect()]
         earlier = store.filter(F.col(BATCH_COL) < batch_id)
@@ -65,7 +67,7 @@ def insert_first_wins(batch: DataFrame, batch_id: int, path: str, keys: Sequence
         on = [candidates[k].eqNullSafe(earlier[k]) for k in keys]
         candidates = candidates.join(earlier.select(*keys), on, "left_anti")
     out = f"{path}/{BATCH_COL}={batch_id}"
-    # one file per touched partition and batch, not one per task and partition
-    (candidates.repartition(partition_col)
+    # few files per touched partition and batch; a large partition is written by several tasks
+    (candidates.hint("rebalance", partition_col)
      .write.mode("overwrite").partitionBy(partition_col).parquet(out))
     return spark.read.schema(candidates.schema).parquet(out)

@@ -52,7 +52,7 @@ def etl_clean_orders(raw: DataFrame) -> DataFrame:
 # The same cleaning in SQL, over the landed raw view named {view}.
 ELT_CLEAN_SQL = """
 SELECT order_id,
-       initcap(customer) AS customer,
+       array_join(transform(regexp_extract_all(customer, r'(\\s+|\\S+)', 1), w -> initcap(w)), '') AS customer,
        CASE WHEN order_date RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$'
             THEN try_to_date(order_date, 'yyyy-MM-dd') END AS order_date,
        lower(category) AS category,

@@ -40,7 +40,7 @@ def detect_changes(snapshots: DataFrame) -> DataFrame:
 def append_changes(changes: DataFrame, log_path: str) -> None:
     """Write the versions present in ``changes`` into the log, replacing only those versions."""
     (changes.select("id", "name", "categoryId", "change_type", "version")
-     .repartition("version")
+     .hint("rebalance", "version")  # a large version becomes several files
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("version").parquet(log_path))
 

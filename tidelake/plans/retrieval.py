@@ -38,8 +38,7 @@ from pyspark.sql import functions as F
 from tidelake.functions.text import (EMAIL_MASK, EMAIL_PATTERN, chunk_id, hashed_vector, last_path_segment, latin1_text,
                                      mask_emails, term_counts, tokens)
 from tidelake.operators.knn import approx_top_k, exact_top_k
-from tidelake.operators.spread import spread_if_narrow
-from tidelake.operators.topk import broadcast_if_bounded, score_order, top_k_per_group
+from tidelake.operators.topk import score_order, top_k_per_group
 from tidelake.session import work_dir
 from tidelake.sources.sinks import parquet_sink
 from tidelake.sources.tables import typed_extract
@@ -54,7 +53,7 @@ HYBRID_K = 10
 SNIPPET_CHARS = 200
 
 # The fixed instruction sent with every question: answer from the supplied context only.
-SYSTEM_MESSAGE = "You answer only from supplied context and avoid making up facts."
+SYSTEM_MESSAGE = "Take every statement from the passages given with the question. Where they hold no answer, say so."
 
 CHUNK_COLUMNS = ["id", "sourceFile", "chunk_no", "title", "category", "content"]
 INDEX_COLUMNS = CHUNK_COLUMNS + ["contentVector"]
@@ -138,7 +137,7 @@ def write_index(files: DataFrame, manifest: DataFrame, path: str, redact: bool =
     With ``redact``, e-mail addresses are masked before anything is chunked or stored.
     """
     # A narrow scan (a few large splits) is spread out before the tokenizing and embedding work.
-    chunks = embedded_chunks(spread_if_narrow(chunk_documents(document_texts(files, manifest, redact)), "id"))
+    chunks = embedded_chunks(chunk_documents(document_texts(files, manifest, redact)))
     parquet_sink(chunks, f"{path}/chunks")
     spark = files.sparkSession
     stored = spark.read.parquet(f"{path}/chunks")
@@ -179,19 +178,18 @@ def keyword_hits(index: SearchIndex, questions: DataFrame, k: int = KEYWORD_K,
                  k1: float = BM25_K1, b: float = BM25_B) -> DataFrame:
     """BM25 top-k per question over the postings; questions without a matching term give no rows.
 
-    The question terms are joined to the term table for their idf, then broadcast into the
-    postings scan when small enough, so the postings are read once and never shuffled.  Contributions are summed per (question,
-    chunk) and only each task's top-k per question reaches the final ranking.
+    The question terms are joined to the term table for their idf and cut the postings to the terms
+    asked for.  Those are grouped by chunk before the questions are joined, so that a chunk's
+    contributions to a question arise and are summed in one task.
     """
     n, avgdl = index.n_chunks, index.avgdl
     q_terms = questions.select("query_id", F.explode(F.array_distinct(tokens("text"))).alias("term"))
     idf = F.log(F.lit(1.0) + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weighted = q_terms.join(index.terms, "term").select("query_id", "term", idf.alias("idf"))
-    # The weighted terms are at most the question terms, counted from the question table alone.
-    weighted = broadcast_if_bounded(weighted, q_terms.count())
     tf = F.col("tf").cast("double")
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("chunk_len") / F.lit(avgdl if avgdl > 0 else 1.0))
-    contrib = index.postings.join(weighted, "term").select(
+    asked = index.postings.join(weighted.select("term").distinct(), "term", "left_semi").repartition("id")
+    contrib = asked.join(weighted, "term").select(
         "query_id", "id", (F.col("idf") * tf * F.lit(k1 + 1.0) / (tf + norm)).alias("part"))
     scores = contrib.groupBy("query_id", "id").agg(F.sum("part").alias("score"))
     return top_k_per_group(scores, ["query_id"], score_order(), k).select(*HIT_COLUMNS)
@@ -204,21 +202,11 @@ def vector_hits(index: SearchIndex, questions: DataFrame, n_questions: int, k: i
     return exact_top_k(items, q, k, index.n_chunks, n_questions).select(*HIT_COLUMNS)
 
 
-# Below this many chunks a flat exact search costs less than training the k-means cells.
-IVF_MIN_CHUNKS = 50_000
-
-
 def approx_vector_hits(index: SearchIndex, questions: DataFrame, k: int = VECTOR_K,
                        n_lists: int | None = None, n_probe: int | None = None) -> DataFrame:
-    """Like :func:`vector_hits`, searching only the k-means cells nearest each question.
-
-    With default settings an index under ``IVF_MIN_CHUNKS`` chunks is searched exactly;
-    giving ``n_lists`` or ``n_probe`` always uses the cells.
-    """
+    """Like :func:`vector_hits`, searching only the k-means cells nearest each question."""
     q = question_vectors(questions).filter(F.exists("vector", lambda v: v != 0))
     items = index.chunks.select("id", F.col("contentVector").alias("vector"))
-    if n_lists is None and n_probe is None and index.n_chunks < IVF_MIN_CHUNKS:
-        return exact_top_k(items, q, k, index.n_chunks, questions.count()).select(*HIT_COLUMNS)
     return approx_top_k(items, q, k, index.n_chunks, n_lists=n_lists, n_probe=n_probe).select(*HIT_COLUMNS)
 
 
@@ -231,19 +219,19 @@ def fuse_rankings(keyword: DataFrame, vector: DataFrame, k: int = HYBRID_K, c: i
     return top_k_per_group(fused, ["query_id"], score_order(), k).select(*HIT_COLUMNS)
 
 
-def with_snippets(hits: DataFrame, chunks: DataFrame, n_hits_bound: int, width: int = SNIPPET_CHARS) -> DataFrame:
+def with_snippets(hits: DataFrame, chunks: DataFrame, width: int = SNIPPET_CHARS) -> DataFrame:
     """Title, source file and the first ``width`` characters of each hit's chunk."""
-    h = broadcast_if_bounded(hits, n_hits_bound)
+    h = hits
     return chunks.select("id", "title", "sourceFile", F.substring("content", 1, width).alias("snippet")) \
         .join(h, "id").select("query_id", "rank", "id", "title", "sourceFile", "snippet")
 
 
-def build_prompts(hits: DataFrame, chunks: DataFrame, questions: DataFrame, n_hits_bound: int) -> DataFrame:
+def build_prompts(hits: DataFrame, chunks: DataFrame, questions: DataFrame) -> DataFrame:
     """One chat prompt per question from its retrieved chunks, joined in rank order.
 
     Each question has at most ``k`` hits, so the per-question gather is bounded by ``k``.
     """
-    h = broadcast_if_bounded(hits, n_hits_bound)
+    h = hits
     found = chunks.select("id", "content").join(h, "id")
     per_q = found.groupBy("query_id").agg(
         F.array_sort(F.collect_list(F.struct("rank", "id", "content"))).alias("__hits"))
@@ -346,7 +334,7 @@ def keyword_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     one pass; document frequencies are counted from the stored copy.
     """
     files, manifest = _inputs(spark, tables_dir)
-    chunks = spread_if_narrow(chunk_documents(document_texts(files, manifest)), "id")
+    chunks = chunk_documents(document_texts(files, manifest))
     path = parquet_sink(postings_of(chunks), f"{work_dir(spark, 'keyword_postings')}/postings")
     postings = spark.read.parquet(path)
     # One row per term; adaptive execution broadcasts it when small and splits hot terms if not.
@@ -395,14 +383,14 @@ def search_snippets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hybrid hit with its title, source file and first 200 characters."""
     index = _built_index(spark, tables_dir)
     questions, n = _questions(spark, tables_dir)
-    return with_snippets(_hybrid(index, questions, n), index.chunks, n * HYBRID_K)
+    return with_snippets(_hybrid(index, questions, n), index.chunks)
 
 
 def rag_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chat prompt of each question built from its three nearest chunks."""
     index = _built_index(spark, tables_dir)
     questions, n = _questions(spark, tables_dir)
-    return build_prompts(vector_hits(index, questions, n), index.chunks, questions, n * VECTOR_K)
+    return build_prompts(vector_hits(index, questions, n), index.chunks, questions)
 
 
 def rag_answers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tidelake.functions.json import pick, picked_number, picked_string, typed_entries
 from tidelake.functions.parsing import utc_timestamp
-from tidelake.operators.spread import spread_if_narrow
 from tidelake.session import use_utc
 from tidelake.sources.tables import typed_extract
 
@@ -38,7 +37,7 @@ def decode_telemetry(messages: DataFrame, body: str = "body") -> DataFrame:
     keep = [c for c in messages.columns if c != body]
     raw = F.col(body)
     parsed = messages.select(
-        *keep, (raw.isNull() | (F.trim(raw) == "null")).alias("__null"), typed_entries(raw).alias("__e"))
+        *keep, (raw.isNull() | raw.rlike(r"^\s*null\s*$")).alias("__null"), typed_entries(raw).alias("__e"))
     e = F.col("__e")
     picked = parsed.select(*keep, "__null", e.isNull().alias("__malformed"),
                            *[pick(e, k).alias(f"__p_{k}") for k in ("DeviceId", "Timestamp", *MEASURES)])
@@ -110,7 +109,7 @@ def first_write_flags(valid_rows: DataFrame) -> DataFrame:
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw messages, spread over the task slots first when the table is a narrow scan."""
     use_utc(spark)
-    return spread_if_narrow(typed_extract(spark, tables_dir, "turbine_messages"), "msg_seq")
+    return typed_extract(spark, tables_dir, "turbine_messages")
 
 
 def decoded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,14 @@
 """Session helpers: time zone and the shared work folder.
 
 Jobs write intermediate and published tables under the folder the cluster names in
-``spark.checkpoint.dir`` (a shared file system on a cluster).  Only when that setting is
-absent -- a laptop or a unit test -- do we create a private folder and register it as the
-checkpoint directory, so that ``DataFrame.checkpoint`` works as well.
+``spark.checkpoint.dir`` (a shared file system on a cluster).  Only a local
+master, where driver and tasks are one process, may do without that setting: it gets a private
+folder.  On a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,6 +21,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def is_local(master: str) -> bool:
+    """Whether all tasks run in the driver's own process."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for work tables: ``spark.checkpoint.dir`` when set, else a fresh one."""
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -31,6 +37,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not is_local(spark.sparkContext.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
         root = tempfile.mkdtemp(prefix="tidelake-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.operators.topk import top_k_per_group
-from tidelake.operators.spread import spread_if_narrow
 from tidelake.plans.retrieval import INDEX_COLUMNS, chunk_documents, document_texts, embedded_chunks, postings_of
 from tidelake.sources.sinks import parquet_sink
 
@@ -36,7 +35,7 @@ def index_batch(files: DataFrame, manifest: DataFrame, root: str, batch_id: int)
     docs = document_texts(latest, manifest).persist()
     try:
         parquet_sink(docs.select("sourceFile", "path", "modificationTime"), f"{root}/versions/batch_id={batch_id}")
-        chunks = embedded_chunks(spread_if_narrow(chunk_documents(docs), "id"))
+        chunks = embedded_chunks(chunk_documents(docs))
         parquet_sink(chunks, f"{root}/chunks/batch_id={batch_id}")
         stored = files.sparkSession.read.parquet(f"{root}/chunks/batch_id={batch_id}")
         parquet_sink(postings_of(stored, keep=["sourceFile"]), f"{root}/postings/batch_id={batch_id}")

@@ -49,7 +49,7 @@ def daily_alerts(distinct_readings: DataFrame) -> DataFrame:
 def sensor_windowed_alerts(spark: SparkSession, store: str) -> DataFrame:
     """The daily account over everything stored so far."""
     use_utc(spark)
-    stored = read_store(spark, store)
+    stored = read_store(spark, store, "device_id string, status string, ts timestamp")
     if stored is None:
         return spark.createDataFrame([], "device_id string, window_start timestamp, window_end timestamp, "
                                          "readings bigint, alerts bigint")

@@ -54,11 +54,10 @@ def start_telemetry(messages: DataFrame, root: str, checkpoint: str,
 
 def stored_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The keyed metrics table: one row per ``(PartitionKey, RowKey)``."""
-    store = read_store(spark, f"{root}/metrics")
-    if store is None:
-        return spark.createDataFrame([], "PartitionKey string, RowKey string, WindSpeed double, "
-                                         "GeneratedPower double, TurbineSpeed double, Status string")
-    return store.select(*STORED_COLUMNS)
+    schema = ("PartitionKey string, RowKey string, WindSpeed double, GeneratedPower double, "
+              "TurbineSpeed double, Status string")
+    store = read_store(spark, f"{root}/metrics", schema)
+    return spark.createDataFrame([], schema) if store is None else store.select(*STORED_COLUMNS)
 
 
 def outbox(spark: SparkSession, root: str) -> DataFrame:
