@@ -26,6 +26,8 @@ from tidelake.sources.tables import read_table
 MAGIC = b"\x1f\x8b\x08"
 #: Bytes of an archive that one task searches, and that it reads at a time.
 RANGE_BYTES, CHUNK = 64 << 20, 1 << 20
+#: Beyond so many ranges a task searches several.
+MAX_TASKS = 100_000
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard one for URLs
 
@@ -182,7 +184,9 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
                 yield pa.RecordBatch.from_arrays([pa.array(fields, pa.map_(pa.string(), pa.string())), pa.array(length, pa.int64()), pa.array(sha1, pa.string())],
                                                  ["fields", "length", "sha1"])
 
-    return ranges.repartition("path", "begin").mapInArrow(read, "fields map<string,string>, length long, sha1 string")
+    # a given number of partitions, because Spark would merge these tiny rows into one task
+    tasks = min(MAX_TASKS, max(1, ranges.count()))
+    return ranges.repartition(tasks, "path", "begin").mapInArrow(read, "fields map<string,string>, length long, sha1 string")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
