@@ -3,7 +3,7 @@
 To find equal strings of ``LENGTH`` bytes it isn't necessary to sort every suffix.  Positions
 whose remainder by ``PERIOD`` is in a difference cover are sampled: any two equal strings hold a
 sampled position at the same distance from their starts.  Names stand for the sampled suffixes'
-first bytes; they are built from triples of bytes, then triples of names.  Sorting the names
+first bytes; they are built from triples of eight bytes, then triples of names.  Sorting the names
 puts equal ones next to each other, and only strings around names that another document shares
 go on.  Those get names for their full length, are merged in a second sort, and each is compared
 with the first of its equals.  Only names and flags are shuffled by content.
@@ -41,74 +41,84 @@ def _triple(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return name ^ (name >> np.uint64(32))
 
 
-def names(text: bytes, width: int) -> np.ndarray:
-    """Names of all strings of ``width`` bytes in ``text``, by starting position."""
-    named, length = np.frombuffer(text, np.uint8).astype(np.uint64), 1
-    if len(text) < width:
-        return named[:0]
-    while 3 * length <= width:
-        named = _triple(named[:-2 * length], named[length:-length], named[2 * length:])
-        length *= 3
-    count, last = len(text) - width + 1, width - length  # three overlapping names cover the rest
-    middle = min(length, last)
-    return _triple(named[:count], named[middle:middle + count], named[last:last + count])
+def names(text: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
+    """Names of the strings of ``width`` bytes that start at ``places`` in ``text``.
+
+    Eight bytes name themselves.  Three shorter names, overlapping where they must, make a longer one.
+    """
+    if width == 8:
+        # every position's eight bytes as one number, without a copy of the text
+        return np.ndarray(len(text) - 7, "<u8", text, strides=(1,))[places]
+    part = 8
+    while 3 * part < width:
+        part *= 3
+    return _triple(*(names(text, places + shift, part) for shift in (0, (width - part) // 2, width - part)))
+
+
+def _sampled(text: np.ndarray) -> np.ndarray:
+    """Sampled positions that have a whole prefix after them."""
+    places = (np.arange(0, len(text) - PREFIX + 1, PERIOD)[:, None] + COVER).ravel()
+    return places[places <= len(text) - PREFIX]
 
 
-def _sampled(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Sampled positions and the names that begin there."""
-    named = names(text, PREFIX)
-    places = (np.arange(0, len(named), PERIOD)[:, None] + COVER).ravel()
-    places = places[places < len(named)]
-    return places, named[places]
+def _sampled_names(text: np.ndarray) -> np.ndarray:
+    places = _sampled(text)
+    return names(text, places, PREFIX) if len(places) else np.empty(0, np.uint64)
 
 
-def _candidates(text: bytes, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(text: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of full-length strings that hold a shared sampled name, and the strings' names."""
-    named = names(text, LENGTH)
-    places = _sampled(text)[0][shared]
-    near = np.zeros(len(text) + 1, np.int64)
-    np.add.at(near, np.maximum(places - PERIOD + 1, 0), 1)
-    np.add.at(near, places + 1, -1)
-    starts = np.flatnonzero(np.cumsum(near)[:len(named)] > 0)
-    return starts, named[starts]
+    places = _sampled(text)[shared]
+    near = (np.bincount(np.maximum(places - PERIOD + 1, 0), minlength=len(text) + 1)
+            - np.bincount(places + 1, minlength=len(text) + 1))
+    starts = np.flatnonzero(np.cumsum(near)[:max(0, len(text) - LENGTH + 1)] > 0)
+    return starts, names(text, starts, LENGTH) if len(starts) else np.empty(0, np.uint64)
+
+
+def _by_group(named: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts names by group, keeping their order inside each, and the sorted groups."""
+    # the narrower the numbers, the faster they are sorted
+    group = (named % np.uint64(groups)).astype(np.min_scalar_type(groups - 1))
+    order = np.argsort(group, kind="stable")
+    return order, group[order].astype(np.int64)
 
 
 def _unsorted(named: np.ndarray, groups: int, flags: list[dict] | None) -> np.ndarray:
     """Flags in the order of ``named``; they come back by name group, without groups that have none set."""
     found = np.zeros(len(named), bool)
     if flags:
-        group = (named % np.uint64(groups)).astype(np.uint32)
-        ends = np.cumsum(np.bincount(group, minlength=groups))
-        ordered = found.copy()
-        for part in flags:
-            end = ends[part["part"]]
-            ordered[end - len(part["flags"]):end] = np.frombuffer(part["flags"], bool)
-        found[np.argsort(group, kind="stable")] = ordered
+        order, group = _by_group(named, groups)
+        for part, end in zip(flags, np.searchsorted(group, [part["part"] for part in flags], "right")):
+            found[order[end - len(part["flags"]):end]] = np.frombuffer(part["flags"], bool)
     return found
 
 
+def _bytes(row: dict) -> np.ndarray:
+    return np.frombuffer(row["text"], np.uint8)
+
+
 def _flagged(docs: DataFrame, name: Callable[[dict], np.ndarray], groups: int, earlier_only: bool, path: str) -> DataFrame:
     """For each document's names, whether another document (or only an earlier one) shares them.
 
     ``docs`` has ``key``, ``id`` and what ``name`` needs.  Returns ``key`` and ``flags`` by name group.
     """
     def grouped(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def emit(keys: list[int], ids: list[int], found: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        def emit(keys: list[int], ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+            """One row for each name group of this turn, with its names and the documents they come from."""
             every = np.concatenate(found)
-            group = (every % np.uint64(groups)).astype(np.uint32)
-            doc = np.repeat(np.arange(len(found)), [len(x) for x in found])
-            counts = np.bincount(group * np.int64(len(found)) + doc, minlength=groups * len(found)).reshape(groups, -1)
-            every = every[np.argsort(group, kind="stable")]
-            ends = np.cumsum(counts.sum(axis=1))
-            for g in range(turn, groups, ROUNDS):
-                held = np.flatnonzero(counts[g])
-                if len(held):
-                    yield pa.RecordBatch.from_pydict({
-                        "part": [g], "keys": [np.array(keys)[held]], "ids": [np.array(ids)[held]], "counts": [counts[g][held]],
-                        "names": [every[ends[g] - counts[g].sum():ends[g]].tobytes()]}, schema=parts)
-
-        parts = pa.schema([("part", pa.int32()), ("keys", pa.list_(pa.int64())), ("ids", pa.list_(pa.int64())),
-                           ("counts", pa.list_(pa.int64())), ("names", pa.binary())])
+            order, group = _by_group(every, groups)
+            doc = np.repeat(np.arange(len(found)), [len(x) for x in found])[order]
+            mine = group % ROUNDS == turn
+            every, group, doc = every[order][mine], group[mine], doc[mine]
+            # a run is what one document has in one group
+            runs = np.flatnonzero(np.diff(group * len(found) + doc, prepend=-1))
+            rows = np.flatnonzero(np.diff(group[runs], prepend=-1))
+            by_row = pa.array(np.append(rows, len(runs)), pa.int32())
+            lists = (pa.ListArray.from_arrays(by_row, pa.array(values, pa.int64()))
+                     for values in (np.array(keys)[doc[runs]], np.array(ids)[doc[runs]], np.diff(runs, append=len(every))))
+            ends = pa.py_buffer((8 * np.append(runs[rows], len(every))).astype(np.int32))
+            packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, pa.py_buffer(np.ascontiguousarray(every))])
+            return pa.RecordBatch.from_arrays([pa.array(group[runs[rows]], pa.int32()), *lists, packed], ["part", "keys", "ids", "counts", "names"])
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, ids, found, held = [], [], [], 0
@@ -120,10 +130,10 @@ def _flagged(docs: DataFrame, name: Callable[[dict], np.ndarray], groups: int, e
                     found.append(name(values))
                     held += len(found[-1])
                     if held >= TEXT_BYTES // 8:
-                        yield from emit(keys, ids, found)
+                        yield emit(keys, ids, found)
                         keys, ids, found, held = [], [], [], 0
             if held:
-                yield from emit(keys, ids, found)
+                yield emit(keys, ids, found)
 
         return read
 
@@ -170,11 +180,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     groups = ROUNDS * (1 + size * len(COVER) // PERIOD // SORTED_NAMES // ROUNDS)
 
-    sampled = _flagged(rows.select("key", "id", "text"), lambda row: _sampled(row["text"])[1], groups, False, f"{folder}/sampled")
+    sampled = _flagged(rows.select("key", "id", "text"), lambda row: _sampled_names(_bytes(row)), groups, False, f"{folder}/sampled")
     sampled = sampled.withColumnRenamed("flags", "near")
 
     def candidates(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        return _candidates(row["text"], _unsorted(_sampled(row["text"])[1], groups, row["near"]))
+        text = _bytes(row)
+        return _candidates(text, _unsorted(_sampled_names(text), groups, row["near"]))
 
     full = _flagged(rows.select("key", "id", "text").join(sampled, "key"), lambda row: candidates(row)[1], groups, True, f"{folder}/full")
 
@@ -183,7 +194,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             out = []
             for row in range(len(batch)):
                 values = {column: batch[column][row].as_py() for column in ("text", "near", "flags")}
-                text = np.frombuffer(values["text"], np.uint8)
+                text = _bytes(values)
                 change = np.zeros(len(text) + 1, np.int64)
                 if values["flags"]:
                     starts, named = candidates(values)
