@@ -3,18 +3,21 @@
 To find equal strings of ``LENGTH`` bytes it isn't necessary to sort every suffix.  Positions
 whose remainder by ``PERIOD`` is in a difference cover are sampled: any two equal strings hold a
 sampled position at the same distance from their starts.  Names stand for the sampled suffixes'
-first bytes; they are built from triples of eight bytes, then triples of names.  Sorting the names
-puts equal ones next to each other, and only strings around names that another document shares
-go on.  Those get names for their full length, are merged in a second sort, and each is compared
-with the first of its equals.  Only names and flags are shuffled by content.
+first bytes and are built from triples.  Sorting the names puts equal ones next to each other,
+and only strings around names that occur again go on.  Those get names for their full length and
+are merged in a second sort, which tells each the first document that has it.
+
+Texts are handled in blocks of about a megabyte.  A block sends each name once, however many of
+its documents hold it, so that a very common passage doesn't crowd the task that compares it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +27,17 @@ from tidelake.sources.tables import read_table
 
 LENGTH = 50
 #: Every remainder is a difference of two members of the cover.
-PERIOD, COVER = 31, np.array([1, 5, 11, 24, 25, 27])
+PERIOD, COVER = 13, np.array([0, 1, 3, 9])
 #: Length of the sampled suffixes' prefix: what a string surely holds after its first sampled position.
 PREFIX = LENGTH - PERIOD + 1
-#: Names that one task sorts, and bytes of text that are named at a time.
-SORTED_NAMES, TEXT_BYTES = 4_000_000, 4 << 20
-#: The names are sorted in so many rounds, to need less disk at once.
+#: Bytes of text in a block, and names that one task sorts.
+BLOCK_BYTES, SORTED_NAMES = 1 << 20, 3_000_000
+#: Names are sorted in so many rounds, to need less disk at once.
 ROUNDS = 2
 
+_LOW = np.uint64((1 << 32) - 1)
+_SENT, _BACK = "part int, block long, names binary, owners binary", "part int, block long, names binary"
+
 
 def _triple(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """A 64-bit name of three names in a row."""
@@ -44,124 +50,121 @@ def _triple(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
 def names(text: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
     """Names of the strings of ``width`` bytes that start at ``places`` in ``text``.
 
-    Eight bytes name themselves.  Three shorter names, overlapping where they must, make a longer one.
+    Eight bytes name themselves; a name and the next two eights make a longer name.
     """
-    if width == 8:
-        # every position's eight bytes as one number, without a copy of the text
-        return np.ndarray(len(text) - 7, "<u8", text, strides=(1,))[places]
-    part = 8
-    while 3 * part < width:
-        part *= 3
-    return _triple(*(names(text, places + shift, part) for shift in (0, (width - part) // 2, width - part)))
-
-
-def _sampled(text: np.ndarray) -> np.ndarray:
-    """Sampled positions that have a whole prefix after them."""
-    places = (np.arange(0, len(text) - PREFIX + 1, PERIOD)[:, None] + COVER).ravel()
-    return places[places <= len(text) - PREFIX]
-
-
-def _sampled_names(text: np.ndarray) -> np.ndarray:
-    places = _sampled(text)
-    return names(text, places, PREFIX) if len(places) else np.empty(0, np.uint64)
-
-
-def _candidates(text: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts of full-length strings that hold a shared sampled name, and the strings' names."""
-    places = _sampled(text)[shared]
-    near = (np.bincount(np.maximum(places - PERIOD + 1, 0), minlength=len(text) + 1)
-            - np.bincount(places + 1, minlength=len(text) + 1))
-    starts = np.flatnonzero(np.cumsum(near)[:max(0, len(text) - LENGTH + 1)] > 0)
-    return starts, names(text, starts, LENGTH) if len(starts) else np.empty(0, np.uint64)
-
-
-def _by_group(named: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts names by group, keeping their order inside each, and the sorted groups."""
-    # the narrower the numbers, the faster they are sorted
-    group = (named % np.uint64(groups)).astype(np.min_scalar_type(groups - 1))
-    order = np.argsort(group, kind="stable")
-    return order, group[order].astype(np.int64)
-
-
-def _unsorted(named: np.ndarray, groups: int, flags: list[dict] | None) -> np.ndarray:
-    """Flags in the order of ``named``; they come back by name group, without groups that have none set."""
-    found = np.zeros(len(named), bool)
-    if flags:
-        order, group = _by_group(named, groups)
-        for part, end in zip(flags, np.searchsorted(group, [part["part"] for part in flags], "right")):
-            found[order[end - len(part["flags"]):end]] = np.frombuffer(part["flags"], bool)
-    return found
-
-
-def _bytes(row: dict) -> np.ndarray:
-    return np.frombuffer(row["text"], np.uint8)
-
-
-def _flagged(docs: DataFrame, name: Callable[[dict], np.ndarray], groups: int, earlier_only: bool, path: str) -> DataFrame:
-    """For each document's names, whether another document (or only an earlier one) shares them.
-
-    ``docs`` has ``key``, ``id`` and what ``name`` needs.  Returns ``key`` and ``flags`` by name group.
+    if not len(places):
+        return np.empty(0, np.uint64)
+    # every position's eight bytes as one number, without a copy of the text
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    shifts = [*range(0, width - 8, 8), width - 8, width - 8]
+    named = eights[places]
+    for second, third in zip(shifts[1::2], shifts[2::2]):
+        named = _triple(named, eights[places + second], eights[places + third])
+    return named
+
+
+class _Block:
+    """Some documents' texts end to end, those with the smallest ids first."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table.sort_by([("id", "ascending"), ("key", "ascending")])
+        texts = pa.concat_arrays(self.table["text"].chunks)
+        _, offsets, data = texts.buffers()
+        edges = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
+        self.text = np.frombuffer(data or b"", np.uint8)[edges[0]:edges[-1]]
+        #: Where each text begins, and the end of the last.
+        self.edges = edges - edges[0]
+        self.ids = self.table["id"].to_numpy()
+
+    def documents(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.edges, places, "right") - 1
+
+    def _whole(self, places: np.ndarray, width: int) -> np.ndarray:
+        """The places whose next ``width`` bytes are in one document."""
+        return places[places + width <= self.edges[self.documents(places) + 1]]
+
+    def sampled(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sampled positions and the names that begin there."""
+        places = (np.arange(0, len(self.text), PERIOD)[:, None] + COVER).ravel()
+        places = self._whole(places[places < len(self.text)], PREFIX)
+        return places, names(self.text, places, PREFIX)
+
+    def candidates(self, elsewhere: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of full-length strings around short names that occur again, here or ``elsewhere``, and the strings' names."""
+        places, named = self.sampled()
+        named = _short(named, parts)
+        ordered = np.sort(named)
+        places = places[_among(named, np.sort(np.concatenate([elsewhere, ordered[1:][ordered[1:] == ordered[:-1]]])))]
+        near = (np.bincount(np.maximum(places - PERIOD + 1, self.edges[self.documents(places)]), minlength=len(self.text) + 1)
+                - np.bincount(places + 1, minlength=len(self.text) + 1))
+        starts = self._whole(np.flatnonzero(np.cumsum(near) > 0), LENGTH)
+        return starts, names(self.text, starts, LENGTH)
+
+
+def _among(named: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which names are in the sorted ``ordered``."""
+    if not len(ordered):
+        return np.zeros(len(named), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, named), len(ordered) - 1)] == named
+
+
+def _parts(named: np.ndarray, parts: int) -> np.ndarray:
+    """The range of names that each belongs to."""
+    return (named >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+
+
+def _short(named: np.ndarray, parts: int) -> np.ndarray:
+    """The names' ranges and lower halves.
+
+    Few different names of one range share a lower half, and as sampled names only tell where to
+    look closer, those that do change nothing in the result.
     """
-    def grouped(turn: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def emit(keys: list[int], ids: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
-            """One row for each name group of this turn, with its names and the documents they come from."""
-            every = np.concatenate(found)
-            order, group = _by_group(every, groups)
-            doc = np.repeat(np.arange(len(found)), [len(x) for x in found])[order]
-            mine = group % ROUNDS == turn
-            every, group, doc = every[order][mine], group[mine], doc[mine]
-            # a run is what one document has in one group
-            runs = np.flatnonzero(np.diff(group * len(found) + doc, prepend=-1))
-            rows = np.flatnonzero(np.diff(group[runs], prepend=-1))
-            by_row = pa.array(np.append(rows, len(runs)), pa.int32())
-            lists = (pa.ListArray.from_arrays(by_row, pa.array(values, pa.int64()))
-                     for values in (np.array(keys)[doc[runs]], np.array(ids)[doc[runs]], np.diff(runs, append=len(every))))
-            ends = pa.py_buffer((8 * np.append(runs[rows], len(every))).astype(np.int32))
-            packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, pa.py_buffer(np.ascontiguousarray(every))])
-            return pa.RecordBatch.from_arrays([pa.array(group[runs[rows]], pa.int32()), *lists, packed], ["part", "keys", "ids", "counts", "names"])
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, ids, found, held = [], [], [], 0
-            for batch in batches:
-                for row in range(len(batch)):
-                    values = {column: batch[column][row].as_py() for column in batch.schema.names}
-                    keys.append(values["key"])
-                    ids.append(values["id"])
-                    found.append(name(values))
-                    held += len(found[-1])
-                    if held >= TEXT_BYTES // 8:
-                        yield emit(keys, ids, found)
-                        keys, ids, found, held = [], [], [], 0
-            if held:
-                yield emit(keys, ids, found)
-
-        return read
-
-    def compared(table: pa.Table) -> pa.Table:
-        named = np.concatenate([np.frombuffer(part.as_py(), np.uint64) for part in table["names"]])
-        keys, ids, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "ids", "counts"))
-        order = np.argsort(named)
-        named, owner = named[order], np.repeat(ids, counts)[order]
-        first = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))
-        size = np.diff(np.append(first, len(named)))
-        least = np.repeat(np.minimum.reduceat(owner, first), size)
-        shared = owner > least if earlier_only else np.repeat(np.maximum.reduceat(owner, first), size) > least
-        flags = np.empty(len(named), np.uint8)
-        flags[order] = shared
-        begins = np.concatenate([[0], np.cumsum(counts)[:-1]])
-        some = np.maximum.reduceat(flags, begins) > 0
-        flags, keys = flags[np.repeat(some, counts)], keys[some]
-        ends = np.concatenate([[0], np.cumsum(counts[some])]).astype(np.int32)
-        return pa.table({"key": keys, "part": pa.array(np.full(len(keys), table["part"][0].as_py(), np.int32)),
-                         "flags": pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends), pa.py_buffer(flags)])})
-
-    for turn in range(ROUNDS):
-        (docs.mapInArrow(grouped(turn), "part int, keys array<long>, ids array<long>, counts array<long>, names binary")
-         .groupBy("part").applyInArrow(compared, "key long, part int, flags binary")
-         .write.parquet(f"{path}/round={turn}"))
-    # rows that repeat a document bring the same flags again
-    flags = docs.sparkSession.read.schema("key long, part int, flags binary, round int").parquet(path)
-    return flags.groupBy("key").agg(F.array_sort(F.array_distinct(F.collect_list(F.struct("part", "flags")))).alias("flags"))
+    return _parts(named, parts) << np.uint64(32) | named & _LOW
+
+
+def _unpacked(values: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), kind)
+
+
+def _elsewhere(back: pa.Table) -> np.ndarray:
+    """The short names that came back to a block."""
+    named = _unpacked(back["names"], np.uint32)
+    counts = [len(part) // 4 for part in back["names"].to_pylist()]
+    return np.repeat(back["part"].to_numpy().astype(np.uint64), counts) << np.uint64(32) | named
+
+
+def _sent(block: int, part: np.ndarray, named: np.ndarray, owners: np.ndarray | None, turn: int) -> pa.Table:
+    """A block's names in the order of their ranges, one row for each range whose turn it is."""
+    part = part.astype(np.int64)
+    begins = np.flatnonzero(np.diff(part, prepend=-1))
+    rows = [(part[a], named[a:b].tobytes(), b"" if owners is None else owners[a:b].tobytes())
+            for a, b in zip(begins, np.append(begins[1:], len(named))) if part[a] % ROUNDS == turn]
+    found, packed, owned = zip(*rows) if rows else ((), (), ())
+    return pa.table({"part": pa.array(found, pa.int32()), "block": pa.array([block] * len(rows), pa.int64()),
+                     "names": pa.array(packed, pa.binary()), "owners": pa.array(owned, pa.binary())})
+
+
+def _compared(table: pa.Table) -> pa.Table:
+    """For each block its names that other blocks have too; with owners, only those that have a smaller one there."""
+    owners = _unpacked(table["owners"], np.int64)
+    named = _unpacked(table["names"], np.uint64 if len(owners) else np.uint32)
+    row = np.repeat(np.arange(len(table)), [len(part) // named.itemsize for part in table["names"].to_pylist()])
+    order = np.argsort(named)
+    named, row = named[order], row[order]
+    first = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))
+    size = np.diff(np.append(first, len(named)))
+    if len(owners):
+        owners = owners[order]
+        again = owners > np.repeat(np.minimum.reduceat(owners, first), size)
+    else:
+        again = np.repeat(size > 1, size)
+    named, row = named[again], row[again]
+    by_row = np.argsort(row, kind="stable")
+    named, ends = named[by_row], np.cumsum(np.bincount(row, minlength=len(table)))
+    back = [(block, named[a:b].tobytes()) for block, a, b in zip(table["block"].to_pylist(), np.append(0, ends), ends) if a < b]
+    blocks, packed = zip(*back) if back else ((), ())
+    return pa.table({"part": pa.array([table["part"][0].as_py()] * len(back), pa.int32()),
+                     "block": pa.array(blocks, pa.int64()), "names": pa.array(packed, pa.binary())})
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -175,41 +178,60 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "repeats")
-    rows = docs.select(document_key(id_column, text_column).alias("key"), F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-                       F.col(id_column).alias("own_id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    groups = ROUNDS * (1 + size * len(COVER) // PERIOD // SORTED_NAMES // ROUNDS)
-
-    sampled = _flagged(rows.select("key", "id", "text"), lambda row: _sampled_names(_bytes(row)), groups, False, f"{folder}/sampled")
-    sampled = sampled.withColumnRenamed("flags", "near")
-
-    def candidates(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        text = _bytes(row)
-        return _candidates(text, _unsorted(_sampled_names(text), groups, row["near"]))
-
-    full = _flagged(rows.select("key", "id", "text").join(sampled, "key"), lambda row: candidates(row)[1], groups, True, f"{folder}/full")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for row in range(len(batch)):
-                values = {column: batch[column][row].as_py() for column in ("text", "near", "flags")}
-                text = _bytes(values)
-                change = np.zeros(len(text) + 1, np.int64)
-                if values["flags"]:
-                    starts, named = candidates(values)
-                    starts = starts[_unsorted(named, groups, values["flags"])]
-                    change[starts] += 1
-                    change[starts + LENGTH] -= 1
-                removed = np.cumsum(change)[:-1] > 0
-                spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
-                out.append((text[~removed].tobytes(), len(text), int(removed.sum()), spans))
-            texts, sizes, gone, spans = zip(*out) if out else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays([batch["own_id"], pa.array(texts, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, gone, spans))],
-                                             ["id", "text", "n_bytes", "n_removed", "n_spans"])
-
-    joined = rows.join(sampled, "key", "left").join(full, "key", "left").select("own_id", "text", "near", "flags")
-    return (joined.mapInArrow(cut, f"id {rows.schema['own_id'].dataType.simpleString()}, text binary, n_bytes long, n_removed long, n_spans long")
+    key = document_key(id_column, text_column)
+    rows = docs.select(F.pmod(key, F.lit(1 + size // BLOCK_BYTES)).alias("block"), key.alias("key"),
+                       F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
+                       F.col(id_column).alias("own_id"), F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text"))
+    blocks = rows.drop("own_id").groupBy("block")
+    parts = ROUNDS * (1 + size * len(COVER) // PERIOD // SORTED_NAMES // ROUNDS)
+
+    def sampled(turn: int) -> Callable[[pa.Table], pa.Table]:
+        def send(table: pa.Table) -> pa.Table:
+            named = np.sort(_short(_Block(table).sampled()[1], parts))
+            named = named[np.diff(named, prepend=~named[:1]) != 0]
+            return _sent(table["block"][0].as_py(), named >> np.uint64(32), named.astype(np.uint32), None, turn)
+
+        return send
+
+    def full(turn: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def send(table: pa.Table, near: pa.Table) -> pa.Table:
+            block = _Block(table)
+            starts, named = block.candidates(_elsewhere(near), parts)
+            named, first = np.unique(named, return_index=True)  # a name's first place is in its smallest document
+            part, owners = _parts(named, parts), block.ids[block.documents(starts[first])]
+            order = np.lexsort((owners, part))  # equal owners in a row are compressed to nearly nothing
+            return _sent(table["block"][0].as_py(), part[order], named[order], owners[order], turn)
+
+        return send
+
+    def cut(table: pa.Table, back: pa.Table) -> pa.Table:
+        block = _Block(table)
+        starts, named = block.candidates(_elsewhere(back.filter(pc.invert(back["full"]))), parts)
+        earlier = _unpacked(back.filter(back["full"])["names"], np.uint64)
+        distinct, first, which = np.unique(named, return_index=True, return_inverse=True)
+        owners = block.ids[block.documents(starts)]
+        starts = starts[(owners > owners[first][which]) | _among(distinct, np.sort(earlier))[which]]
+        change = np.bincount(starts, minlength=len(block.text) + 1) - np.bincount(starts + LENGTH, minlength=len(block.text) + 1)
+        removed = np.cumsum(change)[:-1] > 0
+        out = []
+        for a, b in zip(block.edges, block.edges[1:]):
+            gone = removed[a:b]
+            out.append((block.text[a:b][~gone].tobytes(), b - a, int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())))
+        texts, *counts = zip(*out)
+        return pa.table([block.table["own_id"], pa.array(texts, pa.binary()), *(pa.array(x, pa.int64()) for x in counts)],
+                        ["id", "text", "n_bytes", "n_removed", "n_spans"])
+
+    def compared(send: Callable[[int], DataFrame], path: str) -> DataFrame:
+        for turn in range(ROUNDS):
+            send(turn).groupBy("part").applyInArrow(_compared, _BACK).write.parquet(f"{path}/round={turn}")
+        return spark.read.schema(_BACK).parquet(path).drop("round")
+
+    near = compared(lambda turn: blocks.applyInArrow(sampled(turn), _SENT), f"{folder}/sampled")
+    earlier = compared(lambda turn: blocks.cogroup(near.groupBy("block")).applyInArrow(full(turn), _SENT), f"{folder}/full")
+    back = near.withColumn("full", F.lit(False)).union(earlier.withColumn("full", F.lit(True)))
+    return (rows.groupBy("block").cogroup(back.groupBy("block"))
+            .applyInArrow(cut, f"id {rows.schema['own_id'].dataType.simpleString()}, text binary, n_bytes long, n_removed long, n_spans long")
             .withColumnRenamed("id", id_column))
 
 
