@@ -108,6 +108,16 @@ def _among(named: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, named), len(ordered) - 1)] == named
 
 
+def _least(named: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct names in order, the smallest owner of each, and which of them every name is."""
+    order = np.argsort(named)
+    ordered = named[order]
+    new = np.diff(ordered, prepend=~ordered[:1]) != 0
+    first, which = np.flatnonzero(new), np.empty(len(named), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return ordered[first], np.minimum.reduceat(owners[order], first) if len(first) else owners, which
+
+
 def _parts(named: np.ndarray, parts: int) -> np.ndarray:
     """The range of names that each belongs to."""
     return (named >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
@@ -198,10 +208,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         def send(table: pa.Table, near: pa.Table) -> pa.Table:
             block = _Block(table)
             starts, named = block.candidates(_elsewhere(near), parts)
-            named, first = np.unique(named, return_index=True)  # a name's first place is in its smallest document
-            part, owners = _parts(named, parts), block.ids[block.documents(starts[first])]
-            order = np.lexsort((owners, part))  # equal owners in a row are compressed to nearly nothing
-            return _sent(table["block"][0].as_py(), part[order], named[order], owners[order], turn)
+            mine = _parts(named, parts) % np.uint64(ROUNDS) == turn
+            named, owners, _ = _least(named[mine], block.documents(starts[mine]))
+            part = _parts(named, parts)
+            # equal owners in a row are compressed to nearly nothing
+            order = np.argsort(part * np.uint64(len(block.ids)) + owners.astype(np.uint64))
+            return _sent(table["block"][0].as_py(), part[order], named[order], block.ids[owners[order]], turn)
 
         return send
 
@@ -209,9 +221,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         block = _Block(table)
         starts, named = block.candidates(_elsewhere(back.filter(pc.invert(back["full"]))), parts)
         earlier = _unpacked(back.filter(back["full"])["names"], np.uint64)
-        distinct, first, which = np.unique(named, return_index=True, return_inverse=True)
         owners = block.ids[block.documents(starts)]
-        starts = starts[(owners > owners[first][which]) | _among(distinct, np.sort(earlier))[which]]
+        distinct, least, which = _least(named, owners)
+        starts = starts[(owners > least[which]) | _among(distinct, np.sort(earlier))[which]]
         change = np.bincount(starts, minlength=len(block.text) + 1) - np.bincount(starts + LENGTH, minlength=len(block.text) + 1)
         removed = np.cumsum(change)[:-1] > 0
         out = []
