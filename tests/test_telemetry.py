@@ -146,3 +146,16 @@ def test_rejects_by_reason_equal_pandas_counts(spark, sf001):
     assert set(got) == set(want) and len(want) > 0
     for key, (n, total) in want.items():
         assert got[key][:2] == (n, total) and got[key][2] == pytest.approx(n / total)
+
+
+def test_windows_and_latest_status_with_late_tied_and_undated_readings(spark):
+    # readings made up for the test: (turbine, time, status, wind, power, message number)
+    rows = [("a", "2024-05-01T10:10:00Z", "HEALTHY", 10.0, 5.0, 1), ("a", "2024-05-01T11:00:00Z", "HEALTHY", 20.0, 7.0, 2),
+            ("a", "2024-05-01T11:00:00Z", "URGENT", 30.0, None, 3), ("a", "2024-05-01T10:59:59Z", "URGENT", 40.0, 9.0, 4),
+            ("a", "soon", "URGENT", 99.0, 9.0, 5), ("b", "soon", "URGENT", 99.0, 9.0, 6)]
+    stored = spark.createDataFrame(rows, "PartitionKey string, Timestamp string, Status string, WindSpeed double, GeneratedPower double, msg_seq long")
+    latest = t.latest_status(stored).collect()
+    assert [(r["PartitionKey"], r["Status"], r["WindSpeed"], r["GeneratedPower"]) for r in latest] == [("a", "URGENT", 30.0, None)]
+    windows = t.windowed_metrics(stored).orderBy("window_start").selectExpr(
+        "PartitionKey", "hour(window_start)", "hour(window_end)", "readings", "urgent", "avg_wind", "avg_power", "max_wind").collect()
+    assert [tuple(r) for r in windows] == [("a", 10, 11, 2, 1, 25.0, 7.0, 40.0), ("a", 11, 12, 2, 1, 25.0, 7.0, 30.0)]
