@@ -155,6 +155,8 @@ def test_encoder_equals_the_tokenizer_and_plans_fit():
     texts = ["", "Hello, World... a.b,c x's, X'S ÉTÉ. 3.5, ... ,,. a.", "a_, b. c<|endoftext|>d", "é x́ ́y\tz\x85w Σας ΟΔΟΣ", "\r\n a\x1cb", "क़ b, c"]
     whole = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)]
     assert packing._Encoder(vocabulary)(texts) == whole
+    for text in ("call foo(bar), then", 'say "word", then', "use e.g., then", "50%. then", "one, two), three. four", "İ, b", "क़, b", ", b"):
+        assert packing._Encoder(vocabulary)([text]) == [np.array(Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
     counts = {4096: 3, 3000: 5, 1096: 4, 700: 9, 1: 100}
     for capacity in (packing.Capacity(), packing.Capacity(documents=3)):
         held: dict[int, list] = {}

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -50,8 +51,10 @@ class Capacity:
     weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
 
-#: Where a comma or full stop belongs to a longer run of punctuation.
-_PUNCTUATION_RUN = re.compile(r"[.,] (?<![^\W_].. )")
+#: A comma or full stop right after a letter or digit is a token of its own, after anything else it can be
+#: part of a longer one.  The letter İ ends in a combining dot once lower-cased.
+_AFTER_LETTER = re.compile(r"(?<=[^\W_İ])([.,]) ")
+_AFTER_OTHER = re.compile(r"[.,] (?<![^\W_İ]. )")
 
 
 def _words(text: str) -> list[str]:
@@ -60,9 +63,10 @@ def _words(text: str) -> list[str]:
     It drops white space, never joins across it, lower-cases, and parts letters from punctuation.
     """
     text = text.replace("\n", " ")
-    if text.isascii():
-        text = text.lower()
-    if not _PUNCTUATION_RUN.search(text):
+    text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text)
+    if _AFTER_OTHER.search(text):
+        text = _AFTER_LETTER.sub(r" \1 ", text)
+    else:  # the same, but faster
         text = text.replace(", ", " , ").replace(". ", " . ")
     return text.split(" ")
 
