@@ -85,6 +85,17 @@ def test_leaks_as_written_and_with_new_parameters(spark):
     assert sorted(r["doc_id"] for r in kept) == [3, 4, 5, 6]
 
 
+def test_leaks_with_new_names_at_sentence_starts(spark):
+    # questions made up for the test
+    item = "Tom has 3 apples. Tom buys 4 more. Tom eats 2. How many apples does Tom have?"
+    only_first = "Anna picks 12 pears and gives 5 of them away. How many pears are left in the basket?"
+    texts = [item.replace("Tom", "Ben").replace("3", "8").replace("4", "6").replace("2", "5"),
+             only_first.replace("Anna", "Émile").replace("12", "30"), item.replace("Tom", "Ben", 2).replace("3", "8")]
+    benchmark = spark.createDataFrame([(1, item), (2, only_first)], "item_id long, text string")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(rows, benchmark).collect()} == {(0, 1), (1, 2)}
+
+
 def test_tree_search_connects_what_brute_force_does(monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 32)
     rng = np.random.default_rng(5)

@@ -1,8 +1,8 @@
 """Benchmark decontamination by template matching.
 
-Texts are read as lower-case words.  Numbers, units of measure after a number and names (words
-capitalised in mid-sentence) also become typed placeholders, so that a question keeps its
-template when its parameters change.  Windows of five words are matched with the benchmark's by
+Texts are read as lower-case words.  Numbers, units of measure after a number and capitalised
+words also become typed placeholders, so that a question keeps its template when its parameters
+change.  Windows of five words are matched with the benchmark's by
 hash, and where placeholders stand, each of the item's values must have one counterpart
 throughout the passage.  A document that holds at least four fifths of an item's windows is
 contaminated.
@@ -34,8 +34,8 @@ def _marked(text: Column) -> Column:
     for mark in _MARKS:
         text = F.replace(text, F.lit(mark), F.lit(" "))
     text = F.regexp_replace(text, rf"([0-9]++(?:[.,][0-9]++)*+)(?: ?+({'|'.join(UNITS)})\b)?", f"{_NUMBER}$1 {_UNIT}$2")
-    # a capitalised word after a lower-case word or a comma is a name, at a sentence's start it isn't
-    text = F.regexp_replace(text, r" (?<=[\p{Ll}0-9,] )(?=\p{Lu}\p{Ll})", f" {_NAME}")
+    # at a sentence's start any word can be a name; one that isn't stands against itself in a leaked item
+    text = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<!\p{L})", _NAME)
     return F.regexp_extract_all(F.lower(text), F.lit(r"[~^]?[\p{L}\p{M}]+|#[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
 
 
