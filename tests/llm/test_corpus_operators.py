@@ -96,6 +96,15 @@ def test_leaks_with_new_names_at_sentence_starts(spark):
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(rows, benchmark).collect()} == {(0, 1), (1, 2)}
 
 
+def test_leak_with_one_changed_number(spark):
+    # a question made up for the test
+    item = "2 " + " ".join(a + b for a in WORDS[:2] for b in WORDS[:19]) + " 2"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    rows = spark.createDataFrame([(0, item[:-1] + "3"), (1, item)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["windows"], r["similarity"]) for r in decontamination.contaminated(rows, benchmark).collect()}
+    assert found == {0: (35, 35 / 36), 1: (36, 1.0)}
+
+
 def test_tree_search_connects_what_brute_force_does(monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 32)
     rng = np.random.default_rng(5)

@@ -3,8 +3,8 @@
 Texts are read as lower-case words.  Numbers, units of measure after a number and capitalised
 words also become typed placeholders, so that a question keeps its template when its parameters
 change.  Windows of five words are matched with the benchmark's by
-hash, and where placeholders stand, each of the item's values must have one counterpart
-throughout the passage.  A document that holds at least four fifths of an item's windows is
+hash.  Those that match only as templates count if each of the item's values has one counterpart
+throughout the passage; those that match as written always count.  A document that holds at least four fifths of an item's windows is
 contaminated.
 """
 
@@ -88,14 +88,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     values = F.filter(F.zip_with("item_slots", "slots", lambda a, b: F.when(_is_slot(a), F.struct(a.alias("item"), b.alias("doc")))),
                       lambda pair: pair.isNotNull())
     found = (possible.join(items, "hash")
-             .select("id", "text_hash", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), values.alias("values"))
+             .select("id", "text_hash", "item", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), values.alias("values"),
+                     F.col("slots").isNull().alias("as_written"))
              .repartition("id", "text_hash", "item"))
     # windows at one shift are one occurrence of the item; there each value has one counterpart
     values = F.array_distinct(F.flatten(F.collect_list("values")))
     occurrences = (found.groupBy("id", "text_hash", "item", "shift")
-                   .agg(F.collect_set("item_at").alias("places"), values.alias("values"))
-                   .filter(F.size("values") == F.size(F.array_distinct("values.item"))))
-    held = (occurrences.select("id", "text_hash", "item", F.explode("places").alias("place"))
+                   .agg(F.collect_set("item_at").alias("places"), F.collect_set(F.when(F.col("as_written"), F.col("item_at"))).alias("written"),
+                        values.alias("values")))
+    consistent = F.size("values") == F.size(F.array_distinct("values.item"))
+    held = (occurrences.select("id", "text_hash", "item", F.explode(F.when(consistent, F.col("places")).otherwise(F.col("written"))).alias("place"))
             .groupBy("id", "text_hash", "item").agg(F.count_distinct("place").alias("windows")))
     share = F.col("windows") / F.col("item_windows")
     return (held.join(sizes, "item").select(F.col("id").alias(id_column), "text_hash", F.col("item").alias(item_column),
