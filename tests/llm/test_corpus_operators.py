@@ -168,6 +168,17 @@ def test_archives_round_trip_in_small_ranges(spark):
             assert records[i]["length"] == (0 if revisit else len(body))
 
 
+def test_archives_with_missing_reused_and_repeated_ids(spark):
+    rows = [(1, "a", "same"), (9, "b", "same"), (9, "b", "same"), (None, "c", "same"), (9, "b", "other"),
+            (None, "d", "none"), (None, "e", "none"), (None, None, None), (3, None, "alone")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = Counter(tuple(r) for r in warc.archive_and_describe(pages)
+                  .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to").collect())
+    kinds = ["revisit", "response", "response", "revisit", "response", "revisit", "response", "response", "response"]
+    assert got == Counter((i, len(p or ""), base64.b32encode(hashlib.sha1((p or "").encode()).digest()).decode(), kind,
+                           9 if kind == "revisit" and p == "same" else None) for (i, _, p), kind in zip(rows, kinds))
+
+
 def test_encoder_equals_the_tokenizer_and_plans_fit():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)

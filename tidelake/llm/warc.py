@@ -32,28 +32,32 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard one for URLs
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:uuid:{uuid.uuid5(_NAMESPACE, f'page:{page_id}')}>"
+def _record_id(page_id: int | None, url: str | None, digest: str) -> str:
+    """The same for equal pages only, also where ids are missing or used twice."""
+    return f"<urn:uuid:{uuid.uuid5(_NAMESPACE, f'page:{page_id} {digest} {url}')}>"
 
 
-def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One gzipped record; a revisit holds no payload but names the page that has it."""
+def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: dict | None) -> bytes:
+    """One gzipped record; a revisit holds no payload but names the page (``id`` and ``url``) that has it."""
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     block = _HTTP + (payload if refers_to is None else b"")
     header = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _record_id(page_id),
+        "WARC-Record-ID": _record_id(page_id, url, digest),
         "WARC-Date": "1970-01-01T00:00:00Z",
         # a line break in a URL would start a header of its own
         "WARC-Target-URI": "".join((url or "").splitlines()),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
-        "Page-ID": page_id,
     }
+    if page_id is not None:
+        header["Page-ID"] = page_id
     if refers_to is not None:
         header |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                   "WARC-Refers-To": _record_id(refers_to), "Refers-To-Page-ID": refers_to}
+                   "WARC-Refers-To": _record_id(refers_to["id"], refers_to["url"], digest)}
+        if refers_to["id"] is not None:
+            header["Refers-To-Page-ID"] = refers_to["id"]
     lines = "".join(f"{name}: {value}\r\n" for name, value in header.items())
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
     return packer.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n") + packer.flush()
@@ -64,18 +68,19 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     """Write one record per page into a new ``folder`` that all executors share; returns the archives' number.
 
     Of pages with equal payloads of at least ``least_bytes`` the one with the largest id is a
-    response and the others revisit it; all others are responses.  A null payload is empty.  Ids
-    must be unique integers.  Archives appear under their final names when complete, so an attempt
-    that was lost leaves nothing that is read.
+    response and the others revisit it; all others are responses.  A null payload is empty.  Ids are
+    integers; a null one is smaller than all others and left out of the record, and of pages with one
+    id the one with the largest URL counts.  Repeated rows become equal records.  Archives appear
+    under their final names when complete, so an attempt that was lost leaves nothing that is read.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"),
                         F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"))
     # (length, digest) stands for the payload; only payloads that repeat need a look at the others
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    repeated = (rows.filter(F.length("payload") >= least_bytes).groupBy("digest").agg(F.max("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = (rows.filter(F.length("payload") >= least_bytes).groupBy("digest").agg(F.max(F.struct("id", "url")).alias("first"), F.count(F.lit(1)).alias("n"))
                 .filter("n > 1").select("digest", "first"))
     marked = (rows.join(repeated, "digest", "left")
-              .select("id", "url", "payload", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to")))
+              .select("id", "url", "payload", F.when(~F.struct("id", "url").eqNullSafe(F.col("first")), F.col("first")).alias("refers_to")))
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
@@ -194,15 +199,23 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A revisit's payload is that of the response it refers to.
     """
+    return archive_and_describe(read_table(spark, tables_dir, "pages"))
+
+
+def archive_and_describe(pages: DataFrame) -> DataFrame:
+    """One row per page, repeated ones too, as read back from new archives; see ``write_archives``."""
+    spark = pages.sparkSession
     folder = f"{work_dir(spark, 'warc')}/archives"
-    write_archives(read_table(spark, tables_dir, "pages"), folder)
+    write_archives(pages, folder)
     fields = F.col("fields")
     records = read_archives(spark, folder).select(
         fields["Page-ID"].cast("long").alias("page_id"), F.col("length").alias("payload_bytes"),
         F.col("sha1").alias("payload_digest"), fields["WARC-Type"].alias("record_type"),
-        fields["Refers-To-Page-ID"].cast("long").alias("refers_to")).checkpoint()
+        fields["Refers-To-Page-ID"].cast("long").alias("refers_to"),
+        fields["WARC-Record-ID"].alias("record_id"), fields["WARC-Refers-To"].alias("of")).checkpoint()
     responses = records.filter("record_type = 'response'")
-    full = responses.select(F.col("page_id").alias("of"), F.col("payload_bytes").alias("bytes"), F.col("payload_digest").alias("digest"))
-    revisits = (records.filter("record_type = 'revisit'").join(full, F.col("refers_to") == F.col("of"))
+    # a repeated page has several equal responses
+    full = responses.groupBy("record_id").agg(F.first("payload_bytes").alias("bytes"), F.first("payload_digest").alias("digest"))
+    revisits = (records.filter("record_type = 'revisit'").drop("record_id").join(full, F.col("of") == F.col("record_id"))
                 .select("page_id", F.col("bytes").alias("payload_bytes"), F.col("digest").alias("payload_digest"), "record_type", "refers_to"))
-    return responses.unionByName(revisits)
+    return responses.drop("record_id", "of").unionByName(revisits)
