@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm import decontamination, exact_dedup, packing, quality, simhash
-from tidelake.llm.bloom import drop_listed
+from tidelake.llm.bloom import BlockedBloomFilter
+from tidelake.llm.expressions import document_key
 from tidelake.session import work_dir
 from tidelake.sources.tables import read_table
 
@@ -23,17 +24,33 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return quality.without_rejected(docs, read_table(spark, tables_dir, "labels"))
 
 
+def _ordered_key() -> Column:
+    """Tells documents apart whose ids are missing or used twice; sorts by id, missing ones last."""
+    return F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", document_key().alias("key"))
+
+
+def _keep_once(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents that ``judged`` (``key`` and ``kept`` of every row) keeps, repeated rows once."""
+    keys = (judged.groupBy("key").agg(F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+            .filter("not kept or n > 1").checkpoint())
+    # only rows that the filter can't clear are shuffled
+    maybe = BlockedBloomFilter(keys, "key").might_contain(document_key())
+    once = (docs.filter(maybe).withColumn("__key", document_key())
+            .join(keys.filter("not kept").select(F.col("key").alias("__key")), "__key", "left_anti")
+            .dropDuplicates(["__key"]).drop("__key"))
+    return docs.filter(~maybe).unionByName(once)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of equal texts keep the document with the smallest id."""
-    copies = exact_dedup.equal_texts(docs).filter("not kept").select(F.xxhash64("doc_id").alias("listed")).checkpoint()
-    return drop_listed(docs, F.xxhash64("doc_id"), copies)
+    copies = exact_dedup.equal_texts(docs.select(_ordered_key().alias("id"), "text"), "id")
+    return _keep_once(docs, copies.select("id.key", "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    others = groups.filter("doc_id != component_id").select(F.xxhash64("doc_id").alias("listed")).checkpoint()
-    return drop_listed(docs, F.xxhash64("doc_id"), others)
+    groups = simhash.near_duplicates(docs.select(_ordered_key().alias("id"), "text"), "id")
+    return _keep_once(docs, groups.select("id.key", (F.col("id.key") == F.col("component_id.key")).alias("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tidelake.llm import decontamination, exact_dedup, packing, quality, repeated_text, sharding, simhash, toxicity, url_filter, warc
 from tidelake.llm.components import connected
 from tidelake.session import work_dir
@@ -139,6 +140,15 @@ def test_near_duplicates_and_components(spark, docs):
     assert {tuple(r) for r in connected(links).collect()} == {(i, 0) for i in range(1, 10)} | {(21, 20)}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_copies_with_missing_reused_and_repeated_ids(spark, stage):
+    rng = random.Random(8)
+    a, b, c, d, e, f = (prose(rng, 80) for _ in range(6))
+    rows = [(1, a), (None, a), (None, b), (None, c), (None, c), (2, d), (3, d), (3, e), (4, f), (4, f)]
+    kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, b), (None, c), (2, d), (3, e), (4, f)])
+
+
 def test_repeated_passages(docs):
     rows = sorted({(r["doc_id"] if r["doc_id"] is not None else 1 << 62, (r["text"] or "").encode()) for r in docs.collect()})
     first: dict[bytes, int] = {}
