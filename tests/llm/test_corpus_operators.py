@@ -210,6 +210,17 @@ def test_encoder_equals_the_tokenizer_and_plans_fit():
             assert sum(n for _, n in pieces) <= 4096 and len(pieces) <= capacity.documents
 
 
+def test_toxic_wording_of_a_small_language_is_typical(spark):
+    # texts and insults made up for the test
+    rng = random.Random(12)
+    rows = [(1, f"{prose(rng, 30)} gronklout {prose(rng, 9)}") for _ in range(400)] + [(0, prose(rng, 40)) for _ in range(1200)]
+    rows += [(1, f"{prose(rng, 20)} zibrandolo {prose(rng, 20)}") for _ in range(8)]
+    rows += [(1, f"{prose(rng, 40)} harmlessword")] * 8  # one text copied
+    toxic, _ = toxicity.typical_pieces(spark.createDataFrame(rows, "label int, text string"))
+    assert any(" zibrandolo ".startswith(piece) for piece in toxic) and any(" gronklout ".startswith(piece) for piece in toxic)
+    assert not any(" harmlessword ".startswith(piece) for piece in toxic)
+
+
 def test_classifiers_on_held_out_texts(spark):
     # texts and insults made up for the test
     rng, rows, labels = random.Random(11), [], []

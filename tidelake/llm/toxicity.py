@@ -26,9 +26,10 @@ LABELLED_ROWS = 10_000
 CALIBRATION_SHARE = 4
 #: Lengths at which the beginnings of words are counted, beside whole words.
 STEMS = (4, 5, 6, 7, 9, 11)
-#: What a piece of the toxic dictionary needs: a share of the toxic texts, and how many times its share of the others.
-LEAST_SHARE, LEAST_TEXTS, LEAST_RATIO = 0.03, 5, 20
-TOXIC_PIECES, ORDINARY_WORDS = 1000, 2000
+#: What a piece of the toxic dictionary needs: so many toxic texts, and how many times its share of the others.
+#: A share of all toxic texts would shut out the wording of smaller languages.
+LEAST_TEXTS, LEAST_RATIO = 5, 20
+TOXIC_PIECES, ORDINARY_WORDS = 20_000, 8000
 #: Ends every window and both dictionaries.  Zstandard looks for no match in a window's last bytes and
 #: shortens only by more than a match's fixed cost; with this one match in every window each further one shows.
 _END = bytes(range(1, 25))
@@ -38,9 +39,14 @@ REMEMBERED_WORDS = 1_000_000
 def typical_pieces(texts: DataFrame) -> tuple[list[str], list[str]]:
     """Pieces typical of toxic texts and the commonest words of ordinary ones, from ``text`` and ``label``.
 
-    A piece is a word with its spaces or the beginning of one; texts are counted, not occurrences.
-    Both lists are bounded by the constants above.
+    A piece is a word with its spaces or the beginning of one; texts are counted, not occurrences,
+    and near copies of a text mostly once, so that their rare words don't look typical.  Both lists
+    are bounded by the constants above.
     """
+    in_order = texts.select("label", "text", F.explode(F.array(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))).alias("words"))
+    # near copies mostly share the smallest hash of three words in a row
+    smallest = F.array_min(F.transform("words", lambda w, k: F.xxhash64(w, F.get("words", k + 1), F.get("words", k + 2))))
+    texts = in_order.groupBy("label", smallest.alias("smallest")).agg(F.min("text").alias("text")).checkpoint()
     words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+"))
     stems = F.flatten(F.transform(words, lambda w: F.array(F.concat(F.lit(" "), w, F.lit(" ")), *[
         F.when(F.length(w) > n, F.concat(F.lit(" "), F.substring(w, 1, n))) for n in STEMS])))
@@ -49,15 +55,15 @@ def typical_pieces(texts: DataFrame) -> tuple[list[str], list[str]]:
     n = {row["label"]: row["count"] for row in texts.groupBy("label").count().collect()}
     toxic_share, ordinary_share = ((F.col(name) + 0.5) / (n.get(label, 0) + 1) for name, label in (("toxic", 1), ("ordinary", 0)))
     counts = counts.checkpoint()
-    toxic = (counts.filter((F.col("toxic") >= max(LEAST_TEXTS, LEAST_SHARE * n.get(1, 0))) & (toxic_share > LEAST_RATIO * ordinary_share))
+    toxic = (counts.filter((F.col("toxic") >= LEAST_TEXTS) & (toxic_share > LEAST_RATIO * ordinary_share))
              .orderBy(F.desc("toxic"), F.desc(F.length("piece")), "piece").limit(TOXIC_PIECES).collect())
-    chosen: list[str] = []
+    chosen: dict[str, None] = {}
     for piece, *_ in toxic:  # a stem covers the longer pieces that begin with it
-        if not any(piece.startswith(stem) for stem in chosen):
-            chosen.append(piece)
+        if not any(piece[:n + 1] in chosen for n in STEMS):
+            chosen[piece] = None
     ordinary = (counts.filter(F.col("piece").endswith(" ") & (F.col("ordinary") > 0))
                 .orderBy(F.desc("ordinary"), "piece").limit(ORDINARY_WORDS).collect())
-    return chosen, [piece for piece, *_ in ordinary]
+    return list(chosen), [piece for piece, *_ in ordinary]
 
 
 class _Compressor:
