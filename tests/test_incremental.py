@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidelake.plans import retrieval as r
 from tidelake.plans.orders import CLEAN_COLUMNS, etl_clean_orders
 from tidelake.sources import schemas
@@ -114,3 +116,45 @@ def test_compaction_keeps_the_current_index(spark, tmp_path):
     assert {row[1] for row in after[0]} == {"a.txt", "c.txt"}
     assert doc_index.compact_index(spark, root) == 1
     assert state() == after and len({row[0] for row in after[0]}) == len(after[0])
+
+
+# Made-up updates of a folder: a rewritten, b removed twice, c emptied and back, a namesake of a in another folder.
+UPDATES = [
+    [(1, "/corpus/x/a.txt", b"alpha rewritten"), (2, "/corpus/x/b.txt", None), (3, "/corpus/x/b.txt", None), (4, "/corpus/y/c.txt", b"")],
+    [(5, "/corpus/archive/a.txt", b"beta moved"), (6, "/corpus/y/c.txt", b"gamma " * 200), (7, "/corpus/never/there.txt", None)],
+]
+
+
+def test_synced_index_equals_a_fresh_build(spark, tmp_path):
+    landing, root, ckpt, manifest = (str(tmp_path / name) for name in ("landing", "index", "ckpt", "manifest"))
+    spark.createDataFrame([("a.txt", "A", "x")], schemas.DOC_MANIFEST).write.parquet(manifest)
+    folder = {path: content for path, _, _, content in DOC_BATCHES[0] + DOC_BATCHES[1][2:]}
+    rows = [(path, dt.datetime(2026, 1, 9), len(content), content) for path, content in folder.items()]
+    doc_index.start_from(spark.createDataFrame(rows, schemas.BINARY_FILES), spark.read.parquet(manifest), root)
+
+    def sync():
+        stream = file_stream(spark, f"{landing}/*", schemas.DOC_UPDATES)
+        doc_index.start_index_updates(stream, manifest, root, ckpt, version=F.col("update_seq")).awaitTermination()
+
+    def check():
+        files = spark.createDataFrame([(p, None, len(c), c) for p, c in folder.items()], schemas.BINARY_FILES)
+        fresh = r.load_index(spark, r.write_index(files, spark.read.parquet(manifest), str(tmp_path / f"fresh{len(list(tmp_path.iterdir()))}")))
+        synced = doc_index.stored_index(spark, root)
+        for got, want, cols in ((doc_index.current_chunks(spark, root), fresh.chunks, r.INDEX_COLUMNS), (synced.terms, fresh.terms, ["term", "df"]),
+                                (synced.postings, fresh.postings, ["term", "id", "tf", "chunk_len"])):
+            assert sorted(rows_of_spark(got, cols), key=repr) == sorted(rows_of_spark(want, cols), key=repr)
+        assert (synced.n_chunks, synced.avgdl) == (fresh.n_chunks, fresh.avgdl)
+        questions = spark.createDataFrame([(1, "alpha beta gamma delta")], schemas.SEARCH_QUESTIONS)
+        assert rows_of_spark(r.keyword_hits(synced, questions), r.HIT_COLUMNS) == rows_of_spark(r.keyword_hits(fresh, questions), r.HIT_COLUMNS)
+
+    for i, updates in enumerate([*UPDATES, UPDATES[0]]):  # the first ones are received again at the end
+        # the times run backwards, as only the number of an update counts
+        _write(spark, [(n, p, dt.datetime(2026, 1, 9 - i), len(c or b""), c) for n, p, c in updates], f"{landing}/u{i}", schemas.DOC_UPDATES)
+        sync()
+        if i < len(UPDATES):
+            folder.update({path: content for _, path, content in updates})
+            folder = {path: content for path, content in folder.items() if content is not None}
+        check()
+    sync()
+    doc_index.compact_index(spark, root)
+    check()

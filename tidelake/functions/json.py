@@ -19,8 +19,9 @@ def json_entries(body: Column) -> Column:
     The parser ignores what follows the first value.  As an array's only element, nothing can.
     """
     listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
-    alone = body.rlike(r"^\s*\{[\s\S]*\}\s*$") & (F.size(listed) == 1)
-    return F.when(alone, F.map_entries(F.get(listed, F.lit(0))))
+    braced = body.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    # bound as a lambda's variable, so that the body is parsed once for both uses
+    return F.get(F.transform(F.array(listed), lambda found: F.when(braced & (F.size(found) == 1), F.map_entries(F.get(found, F.lit(0))))), F.lit(0))
 
 
 def last_entry(entries: Column, name: str) -> Column:

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
-SPACE_TS_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-T_TS_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
-T_TS_Z_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?$"
+# \z is the very end; $ also matches before a final line break
+DATE_RE = r"^\d{4}-\d{2}-\d{2}\z"
+SPACE_TS_RE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+T_TS_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
+T_TS_Z_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z?\z"
 
 _UTC_PATTERN = "yyyy-MM-dd HH:mm:ssX"
 

@@ -42,9 +42,9 @@ def last_path_segment(path) -> Column:
     return F.substring_index(_col(path), "/", -1)
 
 
-def chunk_id(source_file, chunk_no) -> Column:
-    """Stable chunk id: lower-case hex SHA-256 of ``sourceFile + '#' + chunk_no`` in UTF-8."""
-    return F.sha2(F.concat(_col(source_file), F.lit("#"), _col(chunk_no).cast("string")), 256)
+def chunk_id(path, chunk_no) -> Column:
+    """Stable chunk id: lower-case hex SHA-256 of ``path + '#' + chunk_no`` in UTF-8."""
+    return F.sha2(F.concat(_col(path), F.lit("#"), _col(chunk_no).cast("string")), 256)
 
 
 def tokens(text) -> Column:

@@ -5,13 +5,13 @@ The index job reads text files with their manifest, cuts them into 800-character
 stable ids (optionally masking e-mail addresses first), embeds each chunk and writes these
 tables under one folder:
 
-* ``chunks``   -- ``id, sourceFile, chunk_no, title, category, content, contentVector, n_tokens``
+* ``chunks``   -- ``id, path, sourceFile, chunk_no, title, category, content, contentVector, n_tokens``
 * ``postings`` -- ``term, id, tf, chunk_len``: one row per term occurring in a chunk
 * ``terms``    -- ``term, df``: chunks containing each term
 * ``corpus``   -- one row: ``n_chunks, avgdl``
 
-plus ``report`` (``id, succeeded``), one row per stored chunk.  Ids are a hash of file name and
-chunk number, so rebuilding rewrites the same rows and never duplicates them.
+plus ``report`` (``id, succeeded``), one row per stored chunk.  Ids are a hash of the whole path and
+the chunk number, so rebuilding rewrites the same rows and never duplicates them.
 
 Search takes a table of questions ``(query_id, text)`` and returns ``(query_id, id, score,
 rank)``.  Keyword search joins the question terms to the postings and sums BM25 (Robertson and
@@ -86,7 +86,7 @@ def chunk_documents(docs: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
     sliced = (docs.filter(F.length("text") > 0)
               .select("*", F.posexplode(starts).alias("chunk_no", "__start")))
     return sliced.select(
-        chunk_id("sourceFile", "chunk_no").alias("id"), "sourceFile",
+        chunk_id("path", "chunk_no").alias("id"), "path", "sourceFile",
         F.col("chunk_no").cast("int").alias("chunk_no"), "title", "category",
         F.expr(f"substring(text, __start, {size})").alias("content"))
 
@@ -115,6 +115,11 @@ def term_frequencies(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
+def corpus_statistics(chunks: DataFrame) -> DataFrame:
+    """One row: ``n_chunks`` and ``avgdl``, their mean number of tokens (0 without chunks)."""
+    return chunks.agg(F.count(F.lit(1)).cast("long").alias("n_chunks"), F.coalesce(F.avg("n_tokens"), F.lit(0.0)).alias("avgdl"))
+
+
 def question_vectors(questions: DataFrame) -> DataFrame:
     return questions.select("query_id", hashed_vector(tokens("text")).alias("vector"))
 
@@ -136,7 +141,6 @@ def write_index(files: DataFrame, manifest: DataFrame, path: str, redact: bool =
 
     With ``redact``, e-mail addresses are masked before anything is chunked or stored.
     """
-    # A narrow scan (a few large splits) is spread out before the tokenizing and embedding work.
     chunks = embedded_chunks(chunk_documents(document_texts(files, manifest, redact)))
     parquet_sink(chunks, f"{path}/chunks")
     spark = files.sparkSession
@@ -147,9 +151,7 @@ def write_index(files: DataFrame, manifest: DataFrame, path: str, redact: bool =
         parquet_sink(term_frequencies(spark.read.parquet(f"{path}/postings")), f"{path}/terms")
 
     def corpus() -> None:
-        stats = stored.agg(F.count(F.lit(1)).cast("long").alias("n_chunks"),
-                           F.coalesce(F.avg("n_tokens"), F.lit(0.0)).alias("avgdl"))
-        parquet_sink(stats.coalesce(1), f"{path}/corpus")
+        parquet_sink(corpus_statistics(stored), f"{path}/corpus")
 
     def report() -> None:
         parquet_sink(stored.select("id", F.lit(True).alias("succeeded")), f"{path}/report")
@@ -427,15 +429,15 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _RETRIEVAL_CTES = r"""
 file_hex AS MATERIALIZED (
-    SELECT regexp_extract(path, '[^/]*$') AS sourceFile, hex(content) AS h, octet_length(content) AS n_bytes
+    SELECT path, regexp_extract(path, '[^/]*$') AS sourceFile, hex(content) AS h, octet_length(content) AS n_bytes
     FROM doc_files),
 files AS MATERIALIZED (
-    SELECT sourceFile,
+    SELECT path, sourceFile,
            regexp_replace(array_to_string(list_transform(range(0, n_bytes),
                lambda i: chr(('0x' || substr(h, 2 * i + 1, 2))::INTEGER)), ''), '\r\n?', chr(10), 'g') AS text
     FROM file_hex),
 chunks AS MATERIALIZED (
-    SELECT sha256(f.sourceFile || '#' || c.n::VARCHAR) AS id, f.sourceFile, c.n::INTEGER AS chunk_no,
+    SELECT sha256(f.path || '#' || c.n::VARCHAR) AS id, f.path, f.sourceFile, c.n::INTEGER AS chunk_no,
            m.title, m.category, substr(f.text, (c.n * 800 + 1)::BIGINT, 800) AS content
     FROM files f
     CROSS JOIN LATERAL (SELECT unnest(range(0, ceil(length(f.text) / 800.0)::BIGINT)) AS n) c
@@ -551,10 +553,10 @@ WHERE h.path <> f.original_path
 
 REDACTED_CHUNKS_SQL = ("WITH " + _RETRIEVAL_CTES + """,
 redacted AS (
-    SELECT sourceFile, regexp_replace(text, '""" + EMAIL_PATTERN + """', '""" + EMAIL_MASK + """', 'g') AS text
+    SELECT path, sourceFile, regexp_replace(text, '""" + EMAIL_PATTERN + """', '""" + EMAIL_MASK + """', 'g') AS text
     FROM files),
 redacted_chunks AS (
-    SELECT sha256(f.sourceFile || '#' || c.n::VARCHAR) AS id, f.sourceFile, c.n::INTEGER AS chunk_no,
+    SELECT sha256(f.path || '#' || c.n::VARCHAR) AS id, f.path, f.sourceFile, c.n::INTEGER AS chunk_no,
            m.title, m.category, substr(f.text, (c.n * 800 + 1)::BIGINT, 800) AS content
     FROM redacted f
     CROSS JOIN LATERAL (SELECT unnest(range(0, ceil(length(f.text) / 800.0)::BIGINT)) AS n) c

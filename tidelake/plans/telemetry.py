@@ -107,7 +107,7 @@ def first_write_flags(valid_rows: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- batch queries
 
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw messages, spread over the task slots first when the table is a narrow scan."""
+    """Raw messages in arrival form."""
     use_utc(spark)
     return typed_extract(spark, tables_dir, "turbine_messages")
 

@@ -39,6 +39,8 @@ PRODUCT_SNAPSHOTS = _schema(
 )
 BINARY_FILES = _schema("path string, modificationTime timestamp, length bigint, content binary")
 DOC_MANIFEST = _schema("filename string, title string, category string")
+DOC_UPDATES = _schema("update_seq bigint, path string, modificationTime timestamp, length bigint, content binary")
+SEARCH_JUDGMENTS = _schema("query_id bigint, path string, chunk_no int, grade int")
 SEARCH_QUESTIONS = _schema("query_id bigint, text string")
 CAR_LISTINGS = _schema(
     "row_id bigint, make string, fuel_type string, aspiration string, num_doors string, "
@@ -55,6 +57,8 @@ DECLARED = {
     "wind_files": BINARY_FILES,
     "doc_files": BINARY_FILES,
     "doc_manifest": DOC_MANIFEST,
+    "doc_updates": DOC_UPDATES,
     "search_questions": SEARCH_QUESTIONS,
+    "search_judgments": SEARCH_JUDGMENTS,
     "car_listings": CAR_LISTINGS,
 }

@@ -1,59 +1,87 @@
-"""Keep the search index current as text files arrive or change.
+"""Keep the search index current as text files arrive, change, move or are removed.
 
-Each micro-batch of arriving files is chunked and embedded like a full build
+Each micro-batch of files is chunked and embedded like a full build
 (:mod:`tidelake.plans.retrieval`) and written under the index folder as
 
-* ``versions/batch_id=N`` -- ``sourceFile, path, modificationTime``: every file the batch saw,
-  also those that now have no text;
+* ``versions/batch_id=N`` -- ``path, version``: every file the batch saw, also those that are now
+  empty or removed;
 * ``chunks/batch_id=N``   -- the batch's chunk rows with their vectors and token counts;
 * ``postings/batch_id=N`` -- the batch's keyword postings.
 
 Each batch folder is written with overwrite, so a batch replayed after a failure replaces its
-own output.  Readers take, for every file, only the rows of its latest version (latest
-modification time, then latest batch), so a changed file's old chunks drop out, a file that
-became empty has none, and no chunk id appears twice.  Nothing is rewritten in place: the work
-per batch is proportional to the batch, not to the index.  Progress is the checkpoint folder.
+own output.  Readers take, for every path, only the rows of its latest version (the highest version,
+then the latest batch).  So a changed file's old chunks drop out, a removed or emptied file
+has none, and no chunk id appears twice.  Nothing is rewritten in place: the work per batch is
+proportional to the batch, not to the index.  Progress is the checkpoint folder.
 
-:func:`compact_index` writes the resolved index as ``snapshot/*/upto=N``; readers then combine
-the newest snapshot with the batches after ``N`` only, so reads do not grow with history.
+A version is the file's modification time, or a number that the source gives its updates.  An index
+may start from a folder's present files (:func:`start_from`), which every update follows.
+
+:func:`compact_index` writes the resolved index as ``snapshot/*/upto=N`` with its corpus statistics;
+readers then combine the newest snapshot with the batches after ``N`` only, so reads do not grow
+with history.  :func:`stored_index` hands the current state to any search.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidelake.operators.topk import top_k_per_group
-from tidelake.plans.retrieval import INDEX_COLUMNS, chunk_documents, document_texts, embedded_chunks, postings_of
+from tidelake.plans.retrieval import (INDEX_COLUMNS, SearchIndex, chunk_documents, corpus_statistics, document_texts, embedded_chunks,
+                                      postings_of, term_frequencies)
+from tidelake.sources.files import path_exists
 from tidelake.sources.sinks import parquet_sink
 
+#: Before every update: the batch and the version of the files that an index starts from.
+BASE_BATCH, BASE_VERSION = -1, -(1 << 63)
+
+
+def modified() -> Column:
+    """A file's version by its modification time, in microseconds."""
+    return F.unix_micros("modificationTime")
+
 
-def index_batch(files: DataFrame, manifest: DataFrame, root: str, batch_id: int) -> None:
-    """Index one batch of ``binaryFile`` rows under ``root``; rerunning a batch rewrites it."""
-    latest = top_k_per_group(files, ["path"], [F.col("modificationTime").desc()], 1).drop("rank")
-    docs = document_texts(latest, manifest).persist()
+def _write_files(files: DataFrame, manifest: DataFrame, root: str, part: str) -> None:
+    """Index file rows with a ``version``; without content a file has no chunks."""
+    docs = document_texts(files, manifest).persist()
     try:
-        parquet_sink(docs.select("sourceFile", "path", "modificationTime"), f"{root}/versions/batch_id={batch_id}")
         chunks = embedded_chunks(chunk_documents(docs))
-        parquet_sink(chunks, f"{root}/chunks/batch_id={batch_id}")
-        stored = files.sparkSession.read.parquet(f"{root}/chunks/batch_id={batch_id}")
-        parquet_sink(postings_of(stored, keep=["sourceFile"]), f"{root}/postings/batch_id={batch_id}")
+        parquet_sink(chunks, f"{root}/chunks/{part}")
+        stored = files.sparkSession.read.parquet(f"{root}/chunks/{part}")
+        parquet_sink(postings_of(stored, keep=["path"]), f"{root}/postings/{part}")
+        # readers go by the versions, so they come last
+        parquet_sink(files.select("path", "version"), f"{root}/versions/{part}")
     finally:
         docs.unpersist()
 
 
+def index_batch(files: DataFrame, manifest: DataFrame, root: str, batch_id: int, version: Column | None = None) -> None:
+    """Index one batch of file rows under ``root``; null content removes a file.  Rerunning a batch rewrites it."""
+    numbered = files.withColumn("version", modified() if version is None else version)
+    latest = top_k_per_group(numbered, ["path"], [F.col("version").desc()], 1).drop("rank")
+    _write_files(latest, manifest, root, f"batch_id={batch_id}")
+
+
+def start_from(files: DataFrame, manifest: DataFrame, root: str) -> None:
+    """Begin an index with the files that a folder holds now; any update is newer than they are."""
+    base = files.withColumn("version", F.lit(BASE_VERSION).cast("long"))
+    _write_files(base, manifest, root, f"batch_id={BASE_BATCH}")
+
+
 def start_index_updates(files: DataFrame, manifest_path: str, root: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) indexing the stream of arriving files ``files`` into ``root``.
+                        available_now: bool = True, version: Column | None = None) -> StreamingQuery:
+    """Start (or resume) applying the stream of file rows ``files`` to the index at ``root``.
 
     The manifest is read again for every batch, so a manifest updated alongside the files is
-    picked up by the next batch.
+    picked up by the next batch.  ``version`` orders the rows of one path where modification
+    times don't (an update number, for one).
     """
     spark = files.sparkSession
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        index_batch(batch, spark.read.parquet(manifest_path), root, batch_id)
+        index_batch(batch, spark.read.parquet(manifest_path), root, batch_id, version)
 
     writer = files.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -63,9 +91,7 @@ def start_index_updates(files: DataFrame, manifest_path: str, root: str, checkpo
 def _snapshot_upto(spark: SparkSession, root: str) -> int | None:
     """The last batch covered by the newest snapshot, or None before the first compaction."""
     path = f"{root}/snapshot/versions"
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
+    if not path_exists(spark, path):
         return None
     row = spark.read.parquet(path).agg(F.max("upto").alias("upto")).first()
     return None if row["upto"] is None else int(row["upto"])
@@ -88,14 +114,13 @@ def _latest_versions(spark: SparkSession, root: str, upto: int | None = None) ->
     versions = _rows(spark, root, "versions")
     if upto is not None:
         versions = versions.filter(F.col("batch_id") <= upto)
-    newest = F.max(F.struct("modificationTime", "batch_id")).alias("v")
-    return versions.groupBy("sourceFile").agg(newest).select(
-        "sourceFile", F.col("v.modificationTime").alias("modificationTime"), F.col("v.batch_id").alias("batch_id"))
+    newest = F.max(F.struct("version", "batch_id")).alias("v")
+    return versions.groupBy("path").agg(newest).select("path", "v.version", "v.batch_id")
 
 
 def _current(spark: SparkSession, root: str, name: str) -> DataFrame:
-    latest = _latest_versions(spark, root).select("sourceFile", "batch_id")
-    return _rows(spark, root, name).join(latest, ["sourceFile", "batch_id"])
+    latest = _latest_versions(spark, root).select("path", "batch_id")
+    return _rows(spark, root, name).join(latest, ["path", "batch_id"])
 
 
 def current_chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +133,21 @@ def current_postings(spark: SparkSession, root: str) -> DataFrame:
     return _current(spark, root, "postings").select("term", "id", "tf", "chunk_len")
 
 
+def stored_index(spark: SparkSession, root: str) -> SearchIndex:
+    """The current index for any search, with corpus statistics of exactly its chunks.
+
+    They are read from the newest snapshot when it covers every batch, else counted from the current rows.
+    """
+    chunks, postings = _current(spark, root, "chunks").drop("batch_id"), current_postings(spark, root)
+    upto = _snapshot_upto(spark, root)
+    if upto is not None and spark.read.parquet(f"{root}/versions").filter(F.col("batch_id") > upto).isEmpty():
+        terms, corpus = (spark.read.parquet(f"{root}/snapshot/{name}").filter(F.col("upto") == upto).drop("upto") for name in ("terms", "corpus"))
+    else:
+        terms, corpus = term_frequencies(postings), corpus_statistics(chunks)
+    row = corpus.first()
+    return SearchIndex(root, chunks, postings, terms, int(row["n_chunks"]), float(row["avgdl"]))
+
+
 def compact_index(spark: SparkSession, root: str) -> int | None:
     """Write the current index as a snapshot covering every committed batch; returns that batch.
 
@@ -131,8 +171,11 @@ def compact_index(spark: SparkSession, root: str) -> int | None:
     keys = spark.read.parquet(staged)
     for name in ("chunks", "postings"):
         rows = _rows(spark, root, name).filter(F.col("batch_id") <= upto)
-        parquet_sink(rows.join(keys.select("sourceFile", "batch_id"), ["sourceFile", "batch_id"]),
+        parquet_sink(rows.join(keys.select("path", "batch_id"), ["path", "batch_id"]),
                      f"{root}/snapshot/{name}/upto={upto}")
+    written = {name: spark.read.parquet(f"{root}/snapshot/{name}/upto={upto}") for name in ("chunks", "postings")}
+    parquet_sink(term_frequencies(written["postings"]), f"{root}/snapshot/terms/upto={upto}")
+    parquet_sink(corpus_statistics(written["chunks"]), f"{root}/snapshot/corpus/upto={upto}")
     # The versions snapshot is what readers look for, so it is written last.
     parquet_sink(keys, f"{root}/snapshot/versions/upto={upto}")
     return upto
