@@ -39,11 +39,14 @@ from tidelake.functions.text import (EMAIL_MASK, EMAIL_PATTERN, chunk_id, hashed
                                      mask_emails, term_counts, tokens)
 from tidelake.operators.knn import approx_top_k, exact_top_k
 from tidelake.operators.topk import score_order, top_k_per_group
-from tidelake.session import work_dir
+from tidelake.session import shared_root, work_dir
+from tidelake.sources.files import files_digest, path_exists
 from tidelake.sources.sinks import parquet_sink
-from tidelake.sources.tables import typed_extract
+from tidelake.sources.tables import table_path, typed_extract
 
 CHUNK_SIZE = 800
+#: Changes with the columns or the meaning of a stored index.
+INDEX_LAYOUT = "paths-1"
 BM25_K1 = 1.2
 BM25_B = 0.75
 RRF_K = 60
@@ -302,9 +305,26 @@ def _questions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
     return q, q.count()
 
 
-def _built_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
+def build_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
+    """Build the search index of the folder's files and note where it is stored."""
     files, manifest = _inputs(spark, tables_dir)
-    return load_index(spark, write_index(files, manifest, work_dir(spark, "search_index")))
+    path = write_index(files, manifest, work_dir(spark, "search_index"))
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").text(_register(spark, tables_dir))
+    return load_index(spark, path)
+
+
+def _register(spark: SparkSession, tables_dir: str) -> str:
+    """Where the places of indexes of exactly these files are noted; changed files have another one."""
+    inputs = files_digest(spark, table_path(tables_dir, "doc_files"), table_path(tables_dir, "doc_manifest"))
+    return f"{shared_root(spark)}/tidelake/search_indexes/{INDEX_LAYOUT}-{inputs}"
+
+
+def search_index(spark: SparkSession, tables_dir: str) -> SearchIndex:
+    """The stored index of the folder's files; it is built only if there is none."""
+    register = _register(spark, tables_dir)
+    if not path_exists(spark, f"{register}/_SUCCESS"):
+        return build_index(spark, tables_dir)
+    return load_index(spark, spark.read.text(register).agg(F.max("value")).first()[0])
 
 
 def document_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,26 +366,26 @@ def keyword_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_index_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and store the search index; return its chunk table."""
-    return _built_index(spark, tables_dir).chunks.select(*INDEX_COLUMNS)
+    return build_index(spark, tables_dir).chunks.select(*INDEX_COLUMNS)
 
 
 def keyword_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """BM25 top ten chunks per question."""
-    index = _built_index(spark, tables_dir)
+    index = search_index(spark, tables_dir)
     questions, _ = _questions(spark, tables_dir)
     return keyword_hits(index, questions)
 
 
 def vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three nearest chunks per question by exact cosine similarity."""
-    index = _built_index(spark, tables_dir)
+    index = search_index(spark, tables_dir)
     questions, n = _questions(spark, tables_dir)
     return vector_hits(index, questions, n)
 
 
 def vector_search_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate three nearest chunks per question through k-means cells."""
-    index = _built_index(spark, tables_dir)
+    index = search_index(spark, tables_dir)
     questions, _ = _questions(spark, tables_dir)
     return approx_vector_hits(index, questions)
 
@@ -376,21 +396,21 @@ def _hybrid(index: SearchIndex, questions: DataFrame, n: int) -> DataFrame:
 
 def hybrid_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyword top ten and vector top three fused into one top ten per question."""
-    index = _built_index(spark, tables_dir)
+    index = search_index(spark, tables_dir)
     questions, n = _questions(spark, tables_dir)
     return _hybrid(index, questions, n)
 
 
 def search_snippets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each hybrid hit with its title, source file and first 200 characters."""
-    index = _built_index(spark, tables_dir)
+    index = search_index(spark, tables_dir)
     questions, n = _questions(spark, tables_dir)
     return with_snippets(_hybrid(index, questions, n), index.chunks)
 
 
 def rag_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chat prompt of each question built from its three nearest chunks."""
-    index = _built_index(spark, tables_dir)
+    index = search_index(spark, tables_dir)
     questions, n = _questions(spark, tables_dir)
     return build_prompts(vector_hits(index, questions, n), index.chunks, questions)
 
@@ -427,7 +447,7 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The same results stated as plain SQL over the raw tables, for tests: bytes decoded one
 # character per byte, chunks, tokens, hashed embeddings, BM25, exact cosine and rank fusion.
 
-_RETRIEVAL_CTES = r"""
+RETRIEVAL_CTES = r"""
 file_hex AS MATERIALIZED (
     SELECT path, regexp_extract(path, '[^/]*$') AS sourceFile, hex(content) AS h, octet_length(content) AS n_bytes
     FROM doc_files),
@@ -504,31 +524,31 @@ hybrid AS (
     FROM fused QUALIFY rank <= 10)
 """
 
-DOCUMENT_CHUNKS_SQL = ("WITH " + _RETRIEVAL_CTES
+DOCUMENT_CHUNKS_SQL = ("WITH " + RETRIEVAL_CTES
                        + "SELECT id, sourceFile, chunk_no, title, category, content FROM chunks")
 
-TEXT_EMBEDDINGS_SQL = "WITH " + _RETRIEVAL_CTES + "SELECT kind, id, vector FROM vecs"
+TEXT_EMBEDDINGS_SQL = "WITH " + RETRIEVAL_CTES + "SELECT kind, id, vector FROM vecs"
 
-KEYWORD_POSTINGS_SQL = ("WITH " + _RETRIEVAL_CTES
+KEYWORD_POSTINGS_SQL = ("WITH " + RETRIEVAL_CTES
                         + "SELECT p.term, p.id, p.tf, d.df, l.chunk_len "
                           "FROM posting p JOIN dfs d USING (term) JOIN chunk_len l USING (id)")
 
-DOCUMENT_INDEX_BUILD_SQL = ("WITH " + _RETRIEVAL_CTES
+DOCUMENT_INDEX_BUILD_SQL = ("WITH " + RETRIEVAL_CTES
                             + "SELECT c.id, c.sourceFile, c.chunk_no, c.title, c.category, c.content, "
                               "v.vector AS contentVector "
                               "FROM chunks c JOIN vecs v ON v.kind = 'chunk' AND v.id = c.id")
 
-KEYWORD_SEARCH_SQL = "WITH " + _RETRIEVAL_CTES + "SELECT query_id, id, score, rank FROM keyword"
+KEYWORD_SEARCH_SQL = "WITH " + RETRIEVAL_CTES + "SELECT query_id, id, score, rank FROM keyword"
 
-VECTOR_SEARCH_SQL = "WITH " + _RETRIEVAL_CTES + "SELECT query_id, id, score, rank FROM nearest"
+VECTOR_SEARCH_SQL = "WITH " + RETRIEVAL_CTES + "SELECT query_id, id, score, rank FROM nearest"
 
-HYBRID_SEARCH_SQL = "WITH " + _RETRIEVAL_CTES + "SELECT query_id, id, score, rank FROM hybrid"
+HYBRID_SEARCH_SQL = "WITH " + RETRIEVAL_CTES + "SELECT query_id, id, score, rank FROM hybrid"
 
-SEARCH_SNIPPETS_SQL = ("WITH " + _RETRIEVAL_CTES
+SEARCH_SNIPPETS_SQL = ("WITH " + RETRIEVAL_CTES
                        + "SELECT h.query_id, h.rank, h.id, c.title, c.sourceFile, substr(c.content, 1, 200) AS snippet "
                          "FROM hybrid h JOIN chunks c USING (id)")
 
-RAG_PROMPTS_SQL = ("WITH " + _RETRIEVAL_CTES + """,
+RAG_PROMPTS_SQL = ("WITH " + RETRIEVAL_CTES + """,
 retrieved AS (
     SELECT n.query_id, list(n.id ORDER BY n.rank) AS sources,
            string_agg(c.content, chr(10) || chr(10) ORDER BY n.rank) AS context
@@ -551,7 +571,7 @@ FROM hashed h JOIN firsts f USING (content_sha256)
 WHERE h.path <> f.original_path
 """
 
-REDACTED_CHUNKS_SQL = ("WITH " + _RETRIEVAL_CTES + """,
+REDACTED_CHUNKS_SQL = ("WITH " + RETRIEVAL_CTES + """,
 redacted AS (
     SELECT path, sourceFile, regexp_replace(text, '""" + EMAIL_PATTERN + """', '""" + EMAIL_MASK + """', 'g') AS text
     FROM files),
