@@ -76,3 +76,21 @@ def running_total(df: DataFrame, entity: str, ts: str, value: str, out: str,
     total = F.col("__carry_sum") + F.coalesce(F.col("__in_sum"), F.lit(0))
     return (joined.withColumn(out, F.when(total_cnt > 0, from_cents(total)))
             .drop("__bucket", "__c", "__in_sum", "__in_cnt", "__carry_sum", "__carry_cnt"))
+
+
+def running_count(df: DataFrame, entity: str, ts: str, tiebreak: Sequence[str], when: Column, out: str,
+                  unit: str = "day") -> DataFrame:
+    """Append ``out``: how many of the entity's rows up to and including this one satisfy ``when``.
+
+    Rows are ordered by ``ts`` (nulls first) then ``tiebreak``, which should leave no ties.
+    """
+    order = [F.col(ts).asc_nulls_first(), *(F.col(c).asc_nulls_first() for c in tiebreak)]
+    b = df.withColumn("__bucket", time_bucket(ts, unit)).withColumn("__one", F.when(when, 1).otherwise(0))
+    inner = b.withColumn("__in", F.sum("__one").over(
+        Window.partitionBy(entity, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    before = Window.partitionBy(entity).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (b.groupBy(entity, "__bucket").agg(F.sum("__one").alias("__n"))
+             .select(F.col(entity).alias("__entity"), F.col("__bucket").alias("__of"), F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__carry")))
+    same = F.col(entity).eqNullSafe(F.col("__entity")) & (F.col("__bucket") == F.col("__of"))
+    return (inner.join(carry, same).withColumn(out, F.col("__carry") + F.col("__in"))
+            .drop("__bucket", "__one", "__in", "__entity", "__of", "__carry"))

@@ -1,9 +1,9 @@
 """Change capture over weekly product snapshots, and the current product dimension.
 
 The change log holds, per version ``s``, the products inserted or updated since snapshot
-``s - 1`` in their new form.  Deletes are not part of the feed.  It is written partitioned by
-version with dynamic partition overwrite, so re-running a version replaces that version's rows
-instead of appending them again.
+``s - 1`` in their new form.  Deletes are not part of the feed.  It is partitioned by version and only
+ever appended to.  Changes that it already has are skipped, so capturing a version again adds nothing,
+and consumers that follow the log see no change twice.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidelake.session import work_dir
 from tidelake.sources import schemas
+from tidelake.sources.files import path_exists
 from tidelake.sources.tables import typed_extract
 
 CHANGE_COLUMNS = ["version", "id", "name", "categoryId", "change_type"]
@@ -38,11 +39,16 @@ def detect_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def append_changes(changes: DataFrame, log_path: str) -> None:
-    """Write the versions present in ``changes`` into the log, replacing only those versions."""
+    """Append the changes whose version and product the log doesn't have yet."""
+    spark = changes.sparkSession
+    if path_exists(spark, log_path):
+        logged = read_change_log(spark, log_path).select("version", "id")
+        changes = changes.join(logged, ["version", "id"], "left_anti")
+        if changes.isEmpty():
+            return
     (changes.select("id", "name", "categoryId", "change_type", "version")
      .hint("rebalance", "version")  # a large version becomes several files
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("version").parquet(log_path))
+     .write.mode("append").partitionBy("version").parquet(log_path))
 
 
 def read_change_log(spark: SparkSession, log_path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming sources over folders of arriving files."""
+"""Streaming sources: any that Spark knows by format and options, and folders of arriving files."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pyspark.sql import types as T
 from tidelake.sources.schemas import BINARY_FILES
 
 
+def message_stream(spark: SparkSession, fmt: str, options: dict[str, str] | None = None, schema: T.StructType | str | None = None,
+                   path: str | None = None) -> DataFrame:
+    """A stream from the source ``fmt`` with its ``options``: a message broker, a folder of files, or any other.
+
+    File sources need a ``schema`` and a ``path``; sources with fixed columns take neither.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path) if path else reader.load()
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of files landing under ``path`` (a folder or a glob).
