@@ -30,7 +30,8 @@ LABELLED_ROWS = 20_000
 #: texts are taken to have ``PRIOR`` more n-grams that say nothing.
 NOMINAL, PRIOR = 500, 50
 SEED = 7
-REMEMBERED_WORDS = 1_000_000
+#: Words whose hashes each task remembers, about 40 MB.
+REMEMBERED_WORDS = 200_000
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 
 
