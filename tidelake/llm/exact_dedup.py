@@ -40,10 +40,13 @@ def equal_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
               .select("hash", F.ceil(F.col("bytes") / part_bytes).alias("parts")))
     salted = (rows.withColumn("hash", F.xxhash64(F.lower("content")))
               .join(F.broadcast(crowds), "hash", "left")
-              .select("id", "content", F.col("parts").isNotNull().alias("split"),
+              .select("id", "content", "hash", F.substring("content", 1, 16).alias("start"), F.col("parts").isNotNull().alias("split"),
                       F.coalesce(F.pmod(F.xxhash64("id"), "parts"), F.lit(0)).alias("part")))
-    equal = Window.partitionBy("content", "part")
-    compared = (salted.repartitionByRange("content", "part")
+    # splitters are sampled from the start and hash of contents, as whole texts would crowd the driver;
+    # contents that are equal in both are still told apart in full
+    places = ["start", "hash", "part"]
+    equal = Window.partitionBy(*places, "content")
+    compared = (salted.repartitionByRange(*places)
                 .select("id", "split", "part", chosen("id").over(equal).alias("keep_id"),
                         F.count(F.lit(1)).over(equal).alias("group_size"), F.sha2("content", 256).alias("digest"))
                 .checkpoint())
