@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import json
 import math
 
@@ -10,6 +11,7 @@ import pytest
 
 from tidelake.plans import windfiles as w
 from tidelake.sources import schemas
+from tidelake.sources.files import read_files
 from tidelake.sources.streams import file_stream
 from tidelake.streaming import file_arrivals
 
@@ -88,3 +90,19 @@ def test_arrival_stream_restarts_without_repeats(spark, tmp_path):
     got = {r.path: (r.text, r.error) for r in file_arrivals.arrivals(spark, out).collect()}
     assert got == {"/w/a.json": ("{ }", None), "/w/b.json": ("﻿{}", None), "/w/c.json": (None, "not_utf8"),
                    "/w/d.json": ("", None)}
+
+
+def test_a_replaced_file_is_another_upload(spark, tmp_path):
+    folder, out = tmp_path / "landed", str(tmp_path / "uploads")
+    folder.mkdir()
+
+    def collect():
+        file_arrivals.collect_uploads(read_files(spark, str(folder)), out)
+        return sorted((r.path.rpartition("/")[2], r.text) for r in file_arrivals.arrivals(spark, out).collect())
+
+    (folder / "a.json").write_text("one")
+    (folder / "b.json").write_text("two")
+    assert collect() == collect() == [("a.json", "one"), ("b.json", "two")]
+    (folder / "a.json").write_text("new")
+    os.utime(folder / "a.json", (2e9, 2e9))
+    assert collect() == collect() == [("a.json", "new"), ("a.json", "one"), ("b.json", "two")]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.functions.money import avg_cents, cents, from_cents
@@ -134,7 +134,8 @@ def orders_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "only_etl", "only_elt")
 
 
-def _normalised_name(c: str):
+def normalised_name(c: str) -> Column:
+    """A name trimmed, with single spaces, in lower case."""
     trimmed = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
     return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
 
@@ -145,7 +146,7 @@ def mask_customers(raw: DataFrame) -> DataFrame:
     The token is taken over the trimmed, space-collapsed, lower-cased name, so case and spacing
     do not split one customer into several tokens; blank names give null.
     """
-    norm = _normalised_name("customer")
+    norm = normalised_name("customer")
     token = F.when(norm != F.lit(""), F.sha2(norm, 256))
     return raw.select(
         "order_id",
