@@ -31,8 +31,8 @@ MAX_TOKENS = 4096
 #: Ends every document.
 SEPARATOR_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids each worker remembers, about 250 MB at most.
-REMEMBERED_WORDS = 1_200_000
+#: Words whose ids each worker remembers, about 150 MB at most.
+REMEMBERED_WORDS = 700_000
 #: Texts encoded at a time.
 TEXTS = 256
 
