@@ -62,6 +62,7 @@ SMALL_FILES = [
     ("/corpus/b/exact.txt", b"ab " * 266 + b"ab"),
     ("/corpus/b/plus_one.txt", b"z" * 801),
     ("/corpus/c/punct.txt", b"!!! ... ???"),
+    ("/corpus/archive/punct.txt", b"the same name in another folder"),
 ]
 
 
@@ -72,19 +73,20 @@ def test_small_files_chunk_embed_and_concatenate(spark):
     chunks = r.embedded_chunks(r.chunk_documents(r.document_texts(files, manifest))).collect()
     by_file: dict[str, list] = {}
     for c in chunks:
-        by_file.setdefault(c["sourceFile"], []).append(c)
-    assert "empty.txt" not in by_file and "ghost.txt" not in by_file
-    assert len(by_file["exact.txt"]) == 1 and len(by_file["plus_one.txt"]) == 2
+        by_file.setdefault(c["path"], []).append(c)
+    assert set(by_file) == {path for path, content in SMALL_FILES if content}
+    assert len(by_file["/corpus/b/exact.txt"]) == 1 and len(by_file["/corpus/b/plus_one.txt"]) == 2
     for path, content in SMALL_FILES[1:]:
         name = path.rsplit("/", 1)[-1]
-        parts = sorted(by_file[name], key=lambda c: c["chunk_no"])
+        parts = sorted(by_file[path], key=lambda c: c["chunk_no"])
         assert [c["chunk_no"] for c in parts] == list(range(len(parts)))
         assert "".join(c["content"] for c in parts) == _py_text(content)
         for c in parts:
-            assert c["id"] == hashlib.sha256(f"{name}#{c['chunk_no']}".encode()).hexdigest()
+            assert c["id"] == hashlib.sha256(f"{path}#{c['chunk_no']}".encode()).hexdigest()
             assert c["contentVector"] == pytest.approx(_py_vector(c["content"]), abs=1e-7)
             assert (c["title"], c["category"]) == (("CRLF", "misc") if name == "crlf.txt" else (None, None))
-    assert by_file["punct.txt"][0]["contentVector"] == [0.0] * 64
+    assert len({c["id"] for c in chunks}) == len(chunks)
+    assert by_file["/corpus/c/punct.txt"][0]["contentVector"] == [0.0] * 64
 
 
 def test_exact_top_k_equals_brute_force(spark):
