@@ -6,14 +6,19 @@ import datetime as dt
 import hashlib
 import math
 import re
+import tracemalloc
 import uuid
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tidelake.functions.text import EMAIL_MASK, EMAIL_PATTERN
-from tidelake.operators.knn import exact_top_k
+from tidelake.operators import knn
+from tidelake.operators.knn import _block_kernel, best_cells, cosines, exact_top_k
+from tidelake.operators.topk import top_k_per_group
 from tidelake.plans import retrieval as r
 from tidelake.sources import schemas
 from tidelake.sources.files import read_files, read_manifest
@@ -115,6 +120,61 @@ def test_exact_top_k_equals_brute_force(spark):
         assert got[key][0] == cid and got[key][1] == pytest.approx(score, abs=1e-12)
 
 
+def test_best_cells_equal_a_full_sort():
+    rng = np.random.default_rng(5)
+    for n in (1, 7, 320, 1000):
+        scores = rng.integers(-3, 40, size=(20, n)) / 7
+        scores[scores < 0] = -np.inf  # no hit
+        rows, columns = best_cells(scores, 10)
+        want = [(r, c) for r in range(20) for c in sorted(np.flatnonzero(scores[r] > -np.inf), key=lambda c: (-round(scores[r, c], 6), c))[:10]]
+        assert list(zip(rows.tolist(), columns.tolist())) == want
+
+
+def test_vector_search_holds_few_scores_at_a_time():
+    rng = np.random.default_rng(6)
+
+    def table(key, ids):
+        return pa.table({key: ids, "vector": list(rng.random((len(ids), 8), np.float32))})
+    items, queries = table("id", [f"c{i:05d}" for i in range(20_000)]), table("query_id", range(600))
+    tracemalloc.start()
+    found = _block_kernel(3, cosines)(items, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1800 and peak < 60e6  # all scores at once: 96 MB
+
+
+def test_common_words_make_no_row_for_each_question_and_chunk(spark, tmp_path, monkeypatch):
+    # made-up texts: "the" is in every chunk and question
+    texts = [f"the {'cat ' * (i % 7)}{'dog ' * (i % 3)}w{i % 50} the" for i in range(400)]
+    files = spark.createDataFrame([(f"/c/{i}.txt", dt.datetime(2024, 1, 1), len(t), bytearray(t.encode())) for i, t in enumerate(texts)],
+                                  "path string, modificationTime timestamp, length long, content binary")
+    manifest = spark.createDataFrame([], "filename string, title string, category string")
+    index = r.load_index(spark, r.write_index(files, manifest, str(tmp_path / "index")))
+    asked = {i: f"The the {'cat' if i % 2 else 'dog'} w{i}?" for i in range(60)} | {60: "?", 61: "unseen"}
+    ranked = []
+
+    def counting(rows, *args, **kwargs):
+        ranked.append(rows.count())
+        return top_k_per_group(rows, *args, **kwargs)
+    for module in (r, knn):
+        monkeypatch.setattr(module, "top_k_per_group", counting)
+    monkeypatch.setattr(r, "KEYWORD_BLOCK_CHUNKS", 150, raising=False)
+    hits = r.keyword_hits(index, spark.createDataFrame(list(asked.items()), "query_id long, text string")).collect()
+    assert max(ranked) <= 60 * 10 * 3  # the best ten of each block of chunks, not 60 x 400 pairs
+
+    bags = {hashlib.sha256(f"/c/{i}.txt#0".encode()).hexdigest(): t.split() for i, t in enumerate(texts)}
+    mean = sum(map(len, bags.values())) / len(bags)
+    df = Counter(w for bag in bags.values() for w in set(bag))
+    for query, text in asked.items():
+        words = set(text.lower().strip("?").split()) & df.keys()
+        scores = {c: sum(math.log(1 + (len(bags) - df[w] + 0.5) / (df[w] + 0.5)) * bag.count(w) * 2.2
+                         / (bag.count(w) + 1.2 * (0.25 + 0.75 * len(bag) / mean)) for w in words) for c, bag in bags.items()}
+        want = sorted((c for c in scores if scores[c] > 0), key=lambda c: (-round(scores[c], 6), c))[:10]
+        got = sorted((h for h in hits if h["query_id"] == query), key=lambda h: h["rank"])
+        assert [h["id"] for h in got] == want
+        assert [h["score"] for h in got] == pytest.approx([scores[c] for c in want])
+
+
 def test_rebuild_replaces_without_duplicates(spark, sf001, tmp_path):
     files = spark.read.parquet(f"{sf001}/doc_files.parquet")
     manifest = spark.read.parquet(f"{sf001}/doc_manifest.parquet")
