@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -93,6 +94,16 @@ def test_fragments_compose_in_any_order(texts):
         assert aligner.finish(left) == aligner.finish(right) == aligner.texts([text])[0]
 
 
+def test_remembered_words_take_bounded_memory():
+    aligner = ta.Aligner(*(open(f, mode).read() for f, mode in zip(FILES, ("r", "rb"))))
+    tracemalloc.start()
+    for start in range(0, 200_000, 5_000):
+        aligner.texts([" ".join(f"w{i}" for i in range(start, start + 5_000))])  # made-up words, none twice
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 55e6
+
+
 def test_an_empty_table_gives_no_rows(spark):
     path = f"{work_dir(spark, 'test')}/aligned"
     ta.align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).write.parquet(path)

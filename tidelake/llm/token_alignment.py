@@ -35,10 +35,10 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 RANGE_CHARS = 1 << 16
 #: Fragments composed by one task of the tree reduction.
 FAN_IN = 16
-#: Words that each worker remembers, about 100 MB; longer ones are forgotten at once.
-REMEMBERED_WORDS, LONGEST_WORD = 250_000, 64
+#: Words that each worker remembers, about 40 MB; longer ones are forgotten at once.
+REMEMBERED_WORDS, LONGEST_WORD = 100_000, 64
 #: Documents aligned at a time, and links counted at a time.
-TEXTS, LINKS = 256, 4_000_000
+TEXTS, LINKS = 256, 1_000_000
 #: The counts of up to so many different links are sent to every task (about 50 MB); more are joined.
 BROADCAST_LINKS = 4_000_000
 
