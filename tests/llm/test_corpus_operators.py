@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import glob
 import hashlib
 import os
 import random
@@ -14,7 +15,7 @@ import pytest
 import corpus_pipeline
 from tidelake.llm import decontamination, exact_dedup, packing, quality, repeated_text, sharding, simhash, toxicity, url_filter, warc
 from tidelake.llm.components import connected
-from tidelake.session import work_dir
+from tidelake.session import shared_root, shuffles_dropped, work_dir
 
 DOCS = "doc_id long, text string, source string"
 WORDS = "amber basin cedar delta ember fjord grove haven islet jetty knoll ledge marsh north ocean prairie quarry ridge shore tundra".split()
@@ -163,6 +164,24 @@ def test_repeated_passages(docs):
     assert len(got) == docs.count() and {(r[0], bytes(r[1]), *r[2:]) for r in got} == want
 
 
+def test_repeated_passages_store_little(spark):
+    text = random.Random(4).randbytes(150_000).hex()  # random digits, made up for the test
+    docs = spark.createDataFrame([(i, text) for i in range(10)], "doc_id long, text string")
+    before = set(glob.glob(stored := f"{shared_root(spark).removeprefix('file:')}/tidelake/repeats-*"))
+    assert sorted(tuple(r) for r in repeated_text.without_repeats(docs).select("n_removed", "n_spans").collect()) == [(0, 0)] + [(300_000, 1)] * 9
+    (folder,) = set(glob.glob(stored)) - before
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)) < len(text)
+
+
+def test_shuffles_are_dropped_only_inside(spark):
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    with pytest.raises(ValueError), shuffles_dropped(spark):
+        assert spark.conf.get(key) == "true"
+        raise ValueError
+    assert spark.conf.get(key) == before
+
+
 def test_archives_round_trip_in_small_ranges(spark):
     payloads = ["<p>one</p>", None, "", "<p>one</p>", "a\r\n\r\nWARC/1.1\r\n\r\n" * 50, "é" * 9000]
     pages = spark.createDataFrame([(i, "http://x/\r\ny" if i else None, p) for i, p in enumerate(payloads)], "page_id long, url string, html string")

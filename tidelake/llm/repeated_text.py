@@ -9,6 +9,7 @@ are merged in a second sort, which tells each the first document that has it.
 
 Texts are handled in blocks of about a megabyte.  A block sends each name once, however many of
 its documents hold it, so that a very common passage doesn't crowd the task that compares it.
+Names travel in ascending order as differences, and only a bit for each comes back.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.llm.expressions import document_key
-from tidelake.session import work_dir
+from tidelake.session import shuffles_dropped, work_dir
 from tidelake.sources.tables import read_table
 
 LENGTH = 50
@@ -32,11 +33,11 @@ PERIOD, COVER = 13, np.array([0, 1, 3, 9])
 PREFIX = LENGTH - PERIOD + 1
 #: Bytes of text in a block, and names that one task sorts.
 BLOCK_BYTES, SORTED_NAMES = 1 << 20, 3_000_000
-#: Names are sorted in so many rounds, to need less disk at once.
+#: Full-length names are sorted in so many rounds, to need less disk at once.
 ROUNDS = 2
 
 _LOW = np.uint64((1 << 32) - 1)
-_SENT, _BACK = "part int, block long, names binary, owners binary", "part int, block long, names binary"
+_SENT, _BACK = "part int, block long, names binary, owners binary", "part int, block long, again binary"
 
 
 def _triple(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -54,8 +55,8 @@ def names(text: np.ndarray, places: np.ndarray, width: int) -> np.ndarray:
     """
     if not len(places):
         return np.empty(0, np.uint64)
-    # every position's eight bytes as one number, without a copy of the text
-    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    # every position's eight bytes as one number, laid out for fast access
+    eights = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)).copy()
     shifts = [*range(0, width - 8, 8), width - 8, width - 8]
     named = eights[places]
     for second, third in zip(shifts[1::2], shifts[2::2]):
@@ -75,46 +76,46 @@ class _Block:
         #: Where each text begins, and the end of the last.
         self.edges = edges - edges[0]
         self.ids = self.table["id"].to_numpy()
-
-    def documents(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.edges, places, "right") - 1
+        #: The document of every byte.
+        self.documents = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(edges))
 
     def _whole(self, places: np.ndarray, width: int) -> np.ndarray:
         """The places whose next ``width`` bytes are in one document."""
-        return places[places + width <= self.edges[self.documents(places) + 1]]
+        places = places[places + width <= len(self.text)]
+        return places[self.documents[places] == self.documents[places + width - 1]]
 
     def sampled(self) -> tuple[np.ndarray, np.ndarray]:
         """Sampled positions and the names that begin there."""
         places = (np.arange(0, len(self.text), PERIOD)[:, None] + COVER).ravel()
-        places = self._whole(places[places < len(self.text)], PREFIX)
+        places = self._whole(places, PREFIX)
         return places, names(self.text, places, PREFIX)
 
-    def candidates(self, elsewhere: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of full-length strings around short names that occur again, here or ``elsewhere``, and the strings' names."""
+    def candidates(self, back: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of full-length strings around short names that occur again, here or in other blocks, and the strings' names."""
         places, named = self.sampled()
         named = _short(named, parts)
-        ordered = np.sort(named)
-        places = places[_among(named, np.sort(np.concatenate([elsewhere, ordered[1:][ordered[1:] == ordered[:-1]]])))]
-        near = (np.bincount(np.maximum(places - PERIOD + 1, self.edges[self.documents(places)]), minlength=len(self.text) + 1)
+        order = np.argsort(named)
+        first = _firsts(named[order])
+        size = np.diff(np.append(first, len(named)))
+        again = _marked(back, named[order[first]] >> np.uint64(32)) | (size > 1)
+        places = places[order[np.repeat(again, size)]]
+        near = (np.bincount(np.maximum(places - PERIOD + 1, self.edges[self.documents[places]]), minlength=len(self.text) + 1)
                 - np.bincount(places + 1, minlength=len(self.text) + 1))
         starts = self._whole(np.flatnonzero(np.cumsum(near) > 0), LENGTH)
         return starts, names(self.text, starts, LENGTH)
 
 
-def _among(named: np.ndarray, ordered: np.ndarray) -> np.ndarray:
-    """Which names are in the sorted ``ordered``."""
-    if not len(ordered):
-        return np.zeros(len(named), bool)
-    return ordered[np.minimum(np.searchsorted(ordered, named), len(ordered) - 1)] == named
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct name begins in sorted ones."""
+    return np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]) != 0)
 
 
 def _least(named: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct names in order, the smallest owner of each, and which of them every name is."""
     order = np.argsort(named)
     ordered = named[order]
-    new = np.diff(ordered, prepend=~ordered[:1]) != 0
-    first, which = np.flatnonzero(new), np.empty(len(named), np.int64)
-    which[order] = np.cumsum(new) - 1
+    first, which = _firsts(ordered), np.empty(len(named), np.int64)
+    which[order] = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(named))))
     return ordered[first], np.minimum.reduceat(owners[order], first) if len(first) else owners, which
 
 
@@ -132,49 +133,54 @@ def _short(named: np.ndarray, parts: int) -> np.ndarray:
     return _parts(named, parts) << np.uint64(32) | named & _LOW
 
 
-def _unpacked(values: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_pylist()), kind)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as the lowest bytes of all, then the next: the higher ones are mostly zero and compress to little."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def _elsewhere(back: pa.Table) -> np.ndarray:
-    """The short names that came back to a block."""
-    named = _unpacked(back["names"], np.uint32)
-    counts = [len(part) // 4 for part in back["names"].to_pylist()]
-    return np.repeat(back["part"].to_numpy().astype(np.uint64), counts) << np.uint64(32) | named
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _sent(block: int, part: np.ndarray, named: np.ndarray, owners: np.ndarray | None, turn: int) -> pa.Table:
-    """A block's names in the order of their ranges, one row for each range whose turn it is."""
-    part = part.astype(np.int64)
-    begins = np.flatnonzero(np.diff(part, prepend=-1))
-    rows = [(part[a], named[a:b].tobytes(), b"" if owners is None else owners[a:b].tobytes())
-            for a, b in zip(begins, np.append(begins[1:], len(named))) if part[a] % ROUNDS == turn]
+def _sent(block: int, part: np.ndarray, named: np.ndarray, owners: np.ndarray | None = None) -> pa.Table:
+    """A block's distinct names in ascending order, one row for each of their ranges."""
+    begins = _firsts(part)
+    rows = [(int(part[a]), _packed(np.diff(named[a:b], prepend=named.dtype.type(0))), b"" if owners is None else _packed(owners[a:b]))
+            for a, b in zip(begins, np.append(begins[1:], len(named)))]
     found, packed, owned = zip(*rows) if rows else ((), (), ())
     return pa.table({"part": pa.array(found, pa.int32()), "block": pa.array([block] * len(rows), pa.int64()),
                      "names": pa.array(packed, pa.binary()), "owners": pa.array(owned, pa.binary())})
 
 
 def _compared(table: pa.Table) -> pa.Table:
-    """For each block its names that other blocks have too; with owners, only those that have a smaller one there."""
-    owners = _unpacked(table["owners"], np.int64)
-    named = _unpacked(table["names"], np.uint64 if len(owners) else np.uint32)
-    row = np.repeat(np.arange(len(table)), [len(part) // named.itemsize for part in table["names"].to_pylist()])
+    """A bit for each name that a block sent: whether other blocks have it too; with owners, whether a smaller one has it there."""
+    owned = [_unpacked(row, np.int64) for row in table["owners"].to_pylist() if row]
+    kind = np.uint64 if owned else np.uint32
+    sent = [np.cumsum(_unpacked(row, kind), dtype=kind) for row in table["names"].to_pylist()]
+    ends = np.cumsum([len(row) for row in sent])
+    named = np.concatenate(sent)
     order = np.argsort(named)
-    named, row = named[order], row[order]
-    first = np.flatnonzero(np.concatenate([[True], named[1:] != named[:-1]]))
+    first = _firsts(named[order])
     size = np.diff(np.append(first, len(named)))
-    if len(owners):
-        owners = owners[order]
-        again = owners > np.repeat(np.minimum.reduceat(owners, first), size)
+    again = np.empty(len(named), bool)
+    if owned:
+        owners = np.concatenate(owned)[order]
+        again[order] = owners > np.repeat(np.minimum.reduceat(owners, first), size)
     else:
-        again = np.repeat(size > 1, size)
-    named, row = named[again], row[again]
-    by_row = np.argsort(row, kind="stable")
-    named, ends = named[by_row], np.cumsum(np.bincount(row, minlength=len(table)))
-    back = [(block, named[a:b].tobytes()) for block, a, b in zip(table["block"].to_pylist(), np.append(0, ends), ends) if a < b]
+        again[order] = np.repeat(size > 1, size)
+    back = [(block, np.packbits(again[a:b]).tobytes()) for block, a, b in zip(table["block"].to_pylist(), np.append(0, ends), ends) if again[a:b].any()]
     blocks, packed = zip(*back) if back else ((), ())
     return pa.table({"part": pa.array([table["part"][0].as_py()] * len(back), pa.int32()),
-                     "block": pa.array(blocks, pa.int64()), "names": pa.array(packed, pa.binary())})
+                     "block": pa.array(blocks, pa.int64()), "again": pa.array(packed, pa.binary())})
+
+
+def _marked(back: pa.Table, part: np.ndarray) -> np.ndarray:
+    """Which of a block's distinct names, in ascending order and of these ranges, have come back marked."""
+    marked = np.zeros(len(part), bool)
+    found = back["part"].to_numpy().astype(part.dtype)
+    for a, b, bits in zip(np.searchsorted(part, found), np.searchsorted(part, found, "right"), back["again"].to_pylist()):
+        marked[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
+    return marked
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -196,34 +202,28 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     blocks = rows.drop("own_id").groupBy("block")
     parts = ROUNDS * (1 + size * len(COVER) // PERIOD // SORTED_NAMES // ROUNDS)
 
-    def sampled(turn: int) -> Callable[[pa.Table], pa.Table]:
-        def send(table: pa.Table) -> pa.Table:
-            named = np.sort(_short(_Block(table).sampled()[1], parts))
-            named = named[np.diff(named, prepend=~named[:1]) != 0]
-            return _sent(table["block"][0].as_py(), named >> np.uint64(32), named.astype(np.uint32), None, turn)
-
-        return send
+    def sampled(table: pa.Table) -> pa.Table:
+        named = np.sort(_short(_Block(table).sampled()[1], parts))
+        named = named[_firsts(named)]
+        return _sent(table["block"][0].as_py(), named >> np.uint64(32), named.astype(np.uint32))
 
     def full(turn: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         def send(table: pa.Table, near: pa.Table) -> pa.Table:
             block = _Block(table)
-            starts, named = block.candidates(_elsewhere(near), parts)
+            starts, named = block.candidates(near, parts)
             mine = _parts(named, parts) % np.uint64(ROUNDS) == turn
-            named, owners, _ = _least(named[mine], block.documents(starts[mine]))
-            part = _parts(named, parts)
-            # equal owners in a row are compressed to nearly nothing
-            order = np.argsort(part * np.uint64(len(block.ids)) + owners.astype(np.uint64))
-            return _sent(table["block"][0].as_py(), part[order], named[order], block.ids[owners[order]], turn)
+            named, owners, _ = _least(named[mine], block.documents[starts[mine]])
+            return _sent(table["block"][0].as_py(), _parts(named, parts), named, block.ids[owners])
 
         return send
 
     def cut(table: pa.Table, back: pa.Table) -> pa.Table:
         block = _Block(table)
-        starts, named = block.candidates(_elsewhere(back.filter(pc.invert(back["full"]))), parts)
-        earlier = _unpacked(back.filter(back["full"])["names"], np.uint64)
-        owners = block.ids[block.documents(starts)]
+        starts, named = block.candidates(back.filter(pc.invert(back["full"])), parts)
+        owners = block.ids[block.documents[starts]]
         distinct, least, which = _least(named, owners)
-        starts = starts[(owners > least[which]) | _among(distinct, np.sort(earlier))[which]]
+        earlier = _marked(back.filter(back["full"]), _parts(distinct, parts))
+        starts = starts[(owners > least[which]) | earlier[which]]
         change = np.bincount(starts, minlength=len(block.text) + 1) - np.bincount(starts + LENGTH, minlength=len(block.text) + 1)
         removed = np.cumsum(change)[:-1] > 0
         out = []
@@ -234,13 +234,15 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return pa.table([block.table["own_id"], pa.array(texts, pa.binary()), *(pa.array(x, pa.int64()) for x in counts)],
                         ["id", "text", "n_bytes", "n_removed", "n_spans"])
 
-    def compared(send: Callable[[int], DataFrame], path: str) -> DataFrame:
-        for turn in range(ROUNDS):
-            send(turn).groupBy("part").applyInArrow(_compared, _BACK).write.parquet(f"{path}/round={turn}")
-        return spark.read.schema(_BACK).parquet(path).drop("round")
+    def compared(sent: DataFrame, path: str) -> None:
+        with shuffles_dropped(spark):
+            sent.groupBy("part").applyInArrow(_compared, _BACK).write.parquet(path)
 
-    near = compared(lambda turn: blocks.applyInArrow(sampled(turn), _SENT), f"{folder}/sampled")
-    earlier = compared(lambda turn: blocks.cogroup(near.groupBy("block")).applyInArrow(full(turn), _SENT), f"{folder}/full")
+    compared(blocks.applyInArrow(sampled, _SENT), f"{folder}/sampled")
+    near = spark.read.schema(_BACK).parquet(f"{folder}/sampled")
+    for turn in range(ROUNDS):
+        compared(blocks.cogroup(near.groupBy("block")).applyInArrow(full(turn), _SENT), f"{folder}/full/round={turn}")
+    earlier = spark.read.schema(_BACK).parquet(f"{folder}/full").drop("round")
     back = near.withColumn("full", F.lit(False)).union(earlier.withColumn("full", F.lit(True)))
     return (rows.groupBy("block").cogroup(back.groupBy("block"))
             .applyInArrow(cut, f"id {rows.schema['own_id'].dataType.simpleString()}, text binary, n_bytes long, n_removed long, n_spans long")
