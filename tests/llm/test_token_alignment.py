@@ -7,6 +7,8 @@ import random
 import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidelake.llm import token_alignment as ta
@@ -104,6 +106,18 @@ def test_remembered_words_take_bounded_memory():
     assert peak < 55e6
 
 
+def test_links_of_a_large_batch_are_counted_in_slices():
+    one = np.arange(4000, dtype=ta.LINK).tobytes()
+    batch = pa.RecordBatch.from_arrays([pa.array([one] * 4000, pa.binary())], ["links"])  # 64 MB
+    tracemalloc.start()
+    found = Counter()
+    for counts in ta.count_links(iter([batch])):
+        found.update(dict(zip(counts["link"].to_pylist(), counts["n"].to_pylist())))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == dict.fromkeys(range(4000), 4000) and peak < 48e6
+
+
 def test_an_empty_table_gives_no_rows(spark):
     path = f"{work_dir(spark, 'test')}/aligned"
     ta.align_tokens(spark.createDataFrame([], "doc_id long, text string"), *FILES).write.parquet(path)

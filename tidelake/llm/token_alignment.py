@@ -310,17 +310,22 @@ def _composed(rows: DataFrame, files: Broadcast, id_type: str, range_chars: int)
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """``link`` and ``n``, how often all documents together have it."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in batches:
-            waiting.append(np.frombuffer(b"".join(batch["links"].to_pylist()), LINK))
-            size += len(waiting[-1])
-            if size >= LINKS:
-                yield _counts(waiting)
-                waiting, size = [], 0
-        yield _counts(waiting)
-
-    return aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    return aligned.select("links").mapInArrow(count_links, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+
+
+def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of the links in the ``links`` column; a link may come in several batches.
+
+    A batch can hold far more links than are counted at a time, so it is taken in slices.
+    """
+    waiting, size = [], 0
+    for part in (batch.slice(k, TEXTS) for batch in batches for k in range(0, len(batch), TEXTS)):
+        waiting.append(np.frombuffer(b"".join(part["links"].to_pylist()), LINK))
+        size += len(waiting[-1])
+        if size >= LINKS:
+            yield _counts(waiting)
+            waiting, size = [], 0
+    yield _counts(waiting)
 
 
 def _counts(waiting: list[np.ndarray]) -> pa.RecordBatch:
