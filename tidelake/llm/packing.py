@@ -24,17 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidelake.operators.ranking import global_rank
-from tidelake.session import shared_root
+from tidelake.session import arrow_batches, shared_root
 from tidelake.sources.tables import read_table
 
 MAX_TOKENS = 4096
 #: Ends every document.
 SEPARATOR_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words whose ids each worker remembers, about 150 MB at most.
-REMEMBERED_WORDS = 700_000
-#: Texts encoded at a time.
-TEXTS = 256
+#: Words whose ids each worker remembers, about 110 MB at most.
+REMEMBERED_WORDS = 650_000
+#: Texts encoded at a time, and texts sent to a worker at a time.
+TEXTS, BATCH_TEXTS = 64, 512
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,11 @@ class _Encoder:
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> _Encoder:
-    """One encoder for all tasks of a worker."""
+    """One encoder for all tasks of a worker.
+
+    Tasks run side by side, so the tokenizer starts no threads, each of which would hold memory of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return _Encoder(tokenizer_json)
 
 
@@ -216,7 +220,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: Capacity = Ca
     """Tokenise documents and pack them into sequences; see ``token_pieces`` and ``pack``."""
     shared_root(docs.sparkSession)
     # ranking reads its input twice; the texts should be encoded once
-    return pack(token_pieces(docs, tokenizer_file, max_tokens=capacity.tokens).checkpoint(), capacity)
+    with arrow_batches(docs.sparkSession, BATCH_TEXTS):
+        pieces = token_pieces(docs, tokenizer_file, max_tokens=capacity.tokens).checkpoint()
+    return pack(pieces, capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
