@@ -189,6 +189,20 @@ def test_rebuild_replaces_without_duplicates(spark, sf001, tmp_path):
     assert report.count() == index.n_chunks and report.filter("NOT succeeded").count() == 0
 
 
+def test_chunks_of_one_long_text_are_embedded_by_several_tasks(spark, tmp_path):
+    files = _files(spark, [("/corpus/long.txt", b"word " * 160 * 400)]).coalesce(1)
+    manifest = spark.createDataFrame([], "filename string, title string, category string")
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"  # so few chunks would fit one task
+    spark.conf.set(merged, "false")
+    try:
+        index = r.load_index(spark, r.write_index(files, manifest, str(tmp_path / "index")))
+    finally:
+        spark.conf.unset(merged)
+    per_task = [row["count"] for row in index.chunks.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == index.n_chunks == 400
+    assert len(per_task) == 8 and max(per_task) < 100
+
+
 def test_approximate_search_recall(spark, sf001):
     index = r.load_index(spark, r.write_index(spark.read.parquet(f"{sf001}/doc_files.parquet"),
                                               spark.read.parquet(f"{sf001}/doc_manifest.parquet"),
