@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidelake.functions.text import EMAIL_MASK, EMAIL_PATTERN
+from tidelake.functions.text import EMAIL_MASK, EMAIL_PATTERN, hashed_vector, term_counts, token_bucket
 from tidelake.operators import knn
 from tidelake.operators.knn import _block_kernel, best_cells, cosines, exact_top_k
 from tidelake.operators.topk import top_k_per_group
@@ -203,6 +203,18 @@ def test_chunks_of_one_long_text_are_embedded_by_several_tasks(spark, tmp_path):
     assert len(per_task) == 8 and max(per_task) < 100
 
 
+def test_counts_of_terms_and_buckets(spark):
+    texts = [["b", "a", "b", "é", "b"], ["a"], []]
+    rows = spark.createDataFrame([(t,) for t in texts], "toks array<string>").select(
+        "toks", term_counts("toks").alias("terms"), hashed_vector("toks", 3).alias("vector"),
+        F.transform("toks", lambda t: token_bucket(t, 3)).alias("buckets")).collect()
+    assert sorted(len(row["toks"]) for row in rows) == [0, 1, 5]
+    for row in rows:
+        assert sorted(map(tuple, row["terms"])) == sorted(Counter(row["toks"]).items())
+        counts = [row["buckets"].count(bucket) for bucket in range(3)]
+        assert row["vector"] == pytest.approx([n / (math.hypot(*counts) or 1) for n in counts])
+
+
 def test_approximate_search_recall(spark, sf001):
     index = r.load_index(spark, r.write_index(spark.read.parquet(f"{sf001}/doc_files.parquet"),
                                               spark.read.parquet(f"{sf001}/doc_manifest.parquet"),

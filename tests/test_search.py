@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 
@@ -47,3 +48,25 @@ def test_quality_of_small_rankings(spark):
     assert (rows["none"]["recall_at_10"], rows["none"]["ndcg_at_10"]) == (0, 0)
     empty = search_quality.ranking_quality(rankings, relevant.limit(0)).collect()
     assert {(r["questions"], r["recall_at_10"], r["ndcg_at_10"]) for r in empty} == {(0, None, None)}
+
+
+def test_quality_of_stored_rankings_needs_no_python(spark, capsys):
+    relevant = spark.sql("SELECT 1L AS query_id, 'a' AS id, 3 AS grade")
+    measured = search_quality.ranking_quality({"one": spark.sql("SELECT 1L AS query_id, 'a' AS id, 1 AS rank")}, relevant)
+    assert [tuple(row) for row in measured.collect()] == [("one", 1, 1.0, 1.0)]
+    measured.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out  # rows sent from Python, which start a worker in every task
+
+
+def test_searches_run_side_by_side(spark, sf001, monkeypatch):
+    both = threading.Barrier(2, timeout=30)  # lets neither search begin before the other
+
+    def waiting(search):
+        def begin(*args):
+            both.wait()
+            return search(*args)
+        return begin
+
+    for name in ("keyword_hits", "vector_hits"):
+        monkeypatch.setattr(search_quality, name, waiting(getattr(search_quality, name)))
+    assert search_quality.search_quality(spark, sf001).count() == 3

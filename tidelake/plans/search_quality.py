@@ -7,6 +7,7 @@ possible ranking (Jaervelin and Kekaelaeinen, TOIS 2002).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,6 @@ def ranking_quality(rankings: dict[str, DataFrame], relevant: DataFrame, depth:
 
     Every question with a relevant chunk is evaluated; one without results scores 0.  With none both means are null.
     """
-    spark = relevant.sparkSession
     best = top_k_per_group(relevant, ["query_id"], [F.col("grade").desc(), F.col("id")], depth)
     asked = (relevant.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_relevant"))
              .join(best.groupBy("query_id").agg(_gain("grade", "rank").alias("ideal")), "query_id"))
@@ -50,23 +50,28 @@ def ranking_quality(rankings: dict[str, DataFrame], relevant: DataFrame, depth:
     found = (hits.join(relevant, ["query_id", "id"]).groupBy("method", "query_id").agg(F.count(F.lit(1)).alias("n_found"), _gain("grade", "rank").alias("gain"))
              .join(asked, "query_id").groupBy("method")
              .agg(F.sum(F.col("n_found") / F.col("n_relevant")).alias("recall"), F.sum(F.col("gain") / F.col("ideal")).alias("ndcg")))
-    methods = spark.createDataFrame([(method,) for method in rankings], "method string")
     total = asked.agg(F.count(F.lit(1)).alias("questions"))  # one row
-    return (methods.crossJoin(F.broadcast(total)).join(found, "method", "left")
+    methods = total.select(F.explode(F.array(*(F.lit(method) for method in rankings))).alias("method"), "questions")
+    return (methods.join(found, "method", "left")
             .select("method", "questions", *(F.try_divide(F.coalesce(name, F.lit(0.0)), "questions").alias(f"{name}_at_{depth}") for name in ("recall", "ndcg"))))
 
 
 def search_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recall and nDCG at 10 of keyword, vector and hybrid search."""
     index, questions = search_index(spark, tables_dir), typed_extract(spark, tables_dir, "search_questions")
-    relevant = relevant_chunks(typed_extract(spark, tables_dir, "search_judgments"), index.chunks, questions)
-    folder, hits = work_dir(spark, "search_quality"), {}
-    # stored, as each is read more than once
-    for method, found in (("keyword", keyword_hits(index, questions, DEPTH)), ("vector", vector_hits(index, questions, questions.count(), DEPTH))):
-        hits[method] = spark.read.parquet(parquet_sink(found, f"{folder}/{method}"))
-    hits["hybrid"] = fuse_rankings(hits["keyword"], hits["vector"].filter(F.col("rank") <= VECTOR_K), DEPTH)
-    relevant = spark.read.parquet(parquet_sink(relevant, f"{folder}/relevant"))
-    return ranking_quality(hits, relevant)
+    judgments, folder = typed_extract(spark, tables_dir, "search_judgments"), work_dir(spark, "search_quality")
+    parts = {"keyword": lambda: keyword_hits(index, questions, DEPTH),
+             "vector": lambda: vector_hits(index, questions, questions.count(), DEPTH),
+             "relevant": lambda: relevant_chunks(judgments, index.chunks, questions)}
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(parquet_sink(parts[name](), f"{folder}/{name}"))
+
+    # Stored, as each is read more than once; independent of one another, they are made by concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        keyword, vector, relevant = pool.map(stored, parts)
+    hybrid = fuse_rankings(keyword, vector.filter(F.col("rank") <= VECTOR_K), DEPTH)
+    return ranking_quality({"keyword": keyword, "vector": vector, "hybrid": hybrid}, relevant)
 
 
 # The same as DuckDB SQL, after the common parts of the retrieval queries.
